@@ -1,0 +1,132 @@
+"""Reference SQL (DuckDB dialect) stating what the jobs compute.
+
+Each constant is a standalone query over the stored tables registered as
+views under their table names.  The test suite runs them in DuckDB on small
+tables and compares with the Spark jobs; they are a specification, not an
+execution path.  Shared steps are written once as CTE bodies and composed.
+"""
+
+_CHANNEL_LIST = ("'Speed', 'speed', 'accx_can', 'accy_can', 'aps', 'pbrake_f', 'pbrake_r', "
+                 "'Steering_Angle', 'Laptrigger_lapdist_dls', 'VBOX_Long_Minutes', "
+                 "'VBOX_Lat_Min', 'VBOX_Long_Min'")
+
+# Raw readings with trimmed text, parsed instant, numeric value and reason.
+CLASSIFIED_READINGS = r"""
+  SELECT r.*,
+         CASE WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z')
+                THEN try_strptime(t, '%Y-%m-%dT%H:%M:%S.%gZ')
+              WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}')
+                THEN try_strptime(t, '%Y-%m-%d %H:%M:%S.%g') END AS ts,
+         CASE WHEN regexp_full_match(vt, '[+-]?\d+(\.\d*)?([eE][+-]?\d+)?')
+               AND isfinite(TRY_CAST(vt AS DOUBLE)) THEN TRY_CAST(vt AS DOUBLE) END AS value
+  FROM (SELECT *, regexp_replace(timestamp, '^\s+|\s+$', '', 'g') AS t,
+               regexp_replace(telemetry_value, '^\s+|\s+$', '', 'g') AS vt
+        FROM telemetry_readings) r
+"""
+
+VALID_READINGS_CTE = f"""
+  classified AS ({CLASSIFIED_READINGS}),
+  valid AS (
+    SELECT ingest_seq, session_id, vehicle_id, ts, telemetry_name, value, received_at
+    FROM classified WHERE vehicle_id IS NOT NULL AND ts IS NOT NULL)
+"""
+
+SELECTED_CTE = VALID_READINGS_CTE + f""",
+  selected AS (
+    SELECT ingest_seq, session_id, vehicle_id, ts,
+           CASE WHEN telemetry_name = 'VBOX_Long_Minutes' THEN 'VBOX_Long_Min'
+                ELSE telemetry_name END AS channel, value
+    FROM valid WHERE telemetry_name IN ({_CHANNEL_LIST}))
+"""
+
+
+def _first(name: str, col: str) -> str:
+    return (f"arg_min(value, ingest_seq) FILTER (WHERE channel = '{name}' "
+            f"AND value IS NOT NULL) AS {col}")
+
+
+PIVOTED_CTE = SELECTED_CTE + f""",
+  piv AS (
+    SELECT session_id, vehicle_id, ts,
+           {_first('Speed', 'speed_upper')}, {_first('speed', 'speed_lower')},
+           {_first('accx_can', 'accx')}, {_first('accy_can', 'accy')},
+           {_first('aps', 'throttle')}, {_first('pbrake_f', 'brake_f')},
+           {_first('pbrake_r', 'brake_r')}, {_first('Steering_Angle', 'steering')},
+           {_first('Laptrigger_lapdist_dls', 'dist')}, {_first('VBOX_Lat_Min', 'lat')},
+           {_first('VBOX_Long_Min', 'lon')}
+    FROM selected GROUP BY session_id, vehicle_id, ts),
+  speed_src AS (SELECT session_id, count(speed_upper) > 0 AS use_upper FROM piv GROUP BY 1),
+  pivoted AS (
+    SELECT * FROM (
+      SELECT p.session_id, p.vehicle_id, p.ts,
+             CASE WHEN s.use_upper THEN speed_upper ELSE speed_lower END AS speed,
+             accx, accy, throttle, brake_f, brake_r, steering, dist, lat, lon
+      FROM piv p JOIN speed_src s USING (session_id)) x
+    WHERE coalesce(speed, accx, accy, throttle, brake_f, brake_r, steering, dist, lat, lon)
+          IS NOT NULL)
+"""
+
+_CH = ["speed", "accx", "accy", "throttle", "brake_f", "brake_r", "steering", "dist", "lat", "lon"]
+_FILL = ",\n           ".join(
+    f"coalesce(last_value({c} IGNORE NULLS) OVER run, first_value({c} IGNORE NULLS) OVER whole) AS {c}"
+    for c in _CH)
+
+FILLED_CTE = PIVOTED_CTE + f""",
+  filled AS (
+    SELECT session_id, vehicle_id, ts,
+           {_FILL}
+    FROM pivoted
+    WINDOW run AS (PARTITION BY session_id, vehicle_id ORDER BY ts
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+           whole AS (PARTITION BY session_id, vehicle_id ORDER BY ts
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)),
+  deltas AS (
+    SELECT *, dist - lag(dist) OVER (PARTITION BY session_id, vehicle_id ORDER BY ts) AS dist_delta
+    FROM filled)
+"""
+
+PREPARED_CTE = FILLED_CTE + """,
+  prepared AS (
+    SELECT session_id, vehicle_id, ts,
+           CAST(1 + sum(CASE WHEN dist_delta < -1000 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY session_id, vehicle_id ORDER BY ts
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS lap,
+           speed, accx, accy, throttle, brake_f, brake_r, steering, dist, lat, lon
+    FROM deltas)
+"""
+
+READ_TELEMETRY_READINGS = f"WITH {VALID_READINGS_CTE} SELECT * FROM valid"
+
+QUARANTINE_BAD_READINGS = f"""
+WITH classified AS ({CLASSIFIED_READINGS})
+SELECT ingest_seq, session_id, vehicle_id, timestamp, telemetry_name, telemetry_value,
+       CASE WHEN vehicle_id IS NULL THEN 'missing_vehicle'
+            WHEN timestamp IS NULL OR t = '' THEN 'missing_timestamp'
+            ELSE 'bad_timestamp' END AS reason
+FROM classified WHERE vehicle_id IS NULL OR ts IS NULL
+"""
+
+SELECT_CHANNELS = f"WITH {SELECTED_CTE} SELECT * FROM selected"
+
+NORMALIZE_SPEED_ALIAS = f"""
+WITH {VALID_READINGS_CTE}
+SELECT session_id, has_upper, has_lower,
+       CASE WHEN has_upper > 0 THEN 'Speed' WHEN has_lower > 0 THEN 'speed' END AS speed_source
+FROM (SELECT session_id,
+             count(*) FILTER (WHERE telemetry_name = 'Speed' AND value IS NOT NULL) AS has_upper,
+             count(*) FILTER (WHERE telemetry_name = 'speed' AND value IS NOT NULL) AS has_lower
+      FROM valid GROUP BY session_id)
+"""
+
+PIVOT_CHANNELS = f"WITH {PIVOTED_CTE} SELECT * FROM pivoted"
+
+FORWARD_FILL_CHANNELS = f"""WITH {FILLED_CTE}
+SELECT session_id, vehicle_id, ts, {', '.join(_CH)} FROM filled"""
+
+DISTANCE_DELTA = f"""WITH {FILLED_CTE}
+SELECT session_id, vehicle_id, ts, dist, dist_delta, coalesce(dist_delta < -1000, false) AS is_reset
+FROM deltas"""
+
+PREPARE_TELEMETRY = f"WITH {PREPARED_CTE} SELECT * FROM prepared"
+
+NUMBER_LAPS = f"WITH {PREPARED_CTE} SELECT session_id, vehicle_id, ts, lap FROM prepared"
