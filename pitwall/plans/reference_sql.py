@@ -130,3 +130,229 @@ FROM deltas"""
 PREPARE_TELEMETRY = f"WITH {PREPARED_CTE} SELECT * FROM prepared"
 
 NUMBER_LAPS = f"WITH {PREPARED_CTE} SELECT session_id, vehicle_id, ts, lap FROM prepared"
+
+LAPS_CTE = PREPARED_CTE + """,
+  laps AS (
+    SELECT session_id, vehicle_id, lap,
+           (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS duration_s, count(*) AS samples
+    FROM prepared GROUP BY ALL),
+  valid_laps AS (
+    SELECT session_id, vehicle_id, lap, duration_s FROM laps
+    WHERE duration_s > 60 AND duration_s < 300),
+  fastest AS (
+    SELECT session_id, vehicle_id, lap, duration_s FROM (
+      SELECT *, row_number() OVER (PARTITION BY session_id
+                                   ORDER BY duration_s, vehicle_id, lap) AS rn
+      FROM valid_laps) WHERE rn = 1)
+"""
+
+LAP_TIMES = f"""WITH {LAPS_CTE}
+SELECT *, duration_s > 60 AND duration_s < 300 AS valid FROM laps"""
+
+VALID_LAPS = f"WITH {LAPS_CTE} SELECT * FROM valid_laps"
+
+FASTEST_LAP_PER_SESSION = f"WITH {LAPS_CTE} SELECT * FROM fastest"
+
+SESSION_LEADERBOARD = f"""WITH {LAPS_CTE},
+  per_car AS (
+    SELECT session_id, vehicle_id, arg_min(lap, (duration_s, lap)) AS best_lap,
+           min(duration_s) AS best_s, count(*) AS valid_laps
+    FROM valid_laps GROUP BY ALL)
+SELECT p.session_id, p.vehicle_id, c.car_number,
+       CAST(row_number() OVER (PARTITION BY p.session_id ORDER BY best_s, p.vehicle_id) AS INTEGER)
+         AS position,
+       best_lap, best_s, best_s - min(best_s) OVER (PARTITION BY p.session_id) AS gap_s, valid_laps
+FROM per_car p LEFT JOIN cars c USING (vehicle_id)"""
+
+CIRCUIT_LAP_RECORDS = f"""WITH {LAPS_CTE},
+  at_circuit AS (SELECT v.*, s.circuit_id FROM valid_laps v JOIN race_sessions s USING (session_id)),
+  ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY circuit_id
+                                 ORDER BY duration_s, session_id, vehicle_id, lap) AS rn,
+           count(DISTINCT session_id) OVER (PARTITION BY circuit_id) AS sessions
+    FROM at_circuit)
+SELECT r.circuit_id, c.circuit_name, r.session_id, r.vehicle_id, r.lap, r.duration_s, r.sessions
+FROM ranked r LEFT JOIN circuits c USING (circuit_id) WHERE rn = 1"""
+
+SESSION_VEHICLES = f"""WITH {PREPARED_CTE}
+SELECT session_id, vehicle_id, count(*) AS samples, min(ts) AS first_ts, max(ts) AS last_ts,
+       max(lap) AS laps,
+       vehicle_id IN (SELECT vehicle_id FROM cars) AS known
+FROM prepared GROUP BY ALL"""
+
+PAIRS_CTE = LAPS_CTE + """,
+  cars_in AS (SELECT DISTINCT session_id, vehicle_id FROM prepared),
+  pairs AS (
+    SELECT a.session_id, a.vehicle_id AS hero_id, b.vehicle_id AS rival_id
+    FROM cars_in a JOIN cars_in b ON a.session_id = b.session_id AND a.vehicle_id <> b.vehicle_id)
+"""
+
+VEHICLE_PAIRS = f"WITH {PAIRS_CTE} SELECT * FROM pairs"
+
+# Brute force: every probe against every candidate of its key.
+NEAREST_ALL_LAPS_CTE = PAIRS_CTE + """,
+  nearest_all AS (
+    SELECT h.session_id, h.vehicle_id AS hero_id, h.ts AS hero_ts, p.rival_id,
+           arg_min(r.ts, (abs(r.dist - h.dist), r.ts)) AS rival_ts,
+           arg_min(r.lap, (abs(r.dist - h.dist), r.ts)) AS rival_lap,
+           arg_min(r.dist, (abs(r.dist - h.dist), r.ts)) AS rival_dist
+    FROM prepared h JOIN pairs p ON p.session_id = h.session_id AND p.hero_id = h.vehicle_id
+    LEFT JOIN prepared r ON r.session_id = h.session_id AND r.vehicle_id = p.rival_id
+                        AND r.dist IS NOT NULL AND h.dist IS NOT NULL
+    GROUP BY ALL)
+"""
+
+NEAREST_BY_DISTANCE = f"WITH {NEAREST_ALL_LAPS_CTE} SELECT * FROM nearest_all"
+
+_H = ", ".join(f"h.{c} AS h_{c}" for c in _CH)
+_R = ", ".join(f"r.{c} AS r_{c}" for c in _CH)
+
+LIVE_ALIGNED_CTE = PAIRS_CTE + f""",
+  live_match AS (
+    SELECT h.session_id, h.vehicle_id AS hero_id, h.ts AS hero_ts, h.lap, p.rival_id,
+           arg_min(r.ts, (abs(r.dist - h.dist), r.ts)) AS rival_ts
+    FROM prepared h JOIN pairs p ON p.session_id = h.session_id AND p.hero_id = h.vehicle_id
+    LEFT JOIN prepared r ON r.session_id = h.session_id AND r.vehicle_id = p.rival_id
+                        AND r.lap = h.lap AND r.dist IS NOT NULL AND h.dist IS NOT NULL
+    GROUP BY ALL),
+  live_aligned AS (
+    SELECT m.*, r.dist AS rival_dist, {_H}, {_R}, m.rival_ts IS NOT NULL AS matched
+    FROM live_match m
+    JOIN prepared h ON h.session_id = m.session_id AND h.vehicle_id = m.hero_id AND h.ts = m.hero_ts
+    LEFT JOIN prepared r ON r.session_id = m.session_id AND r.vehicle_id = m.rival_id
+                        AND r.ts = m.rival_ts)
+"""
+
+ALIGN_LIVE_BATTLE = f"""WITH {LIVE_ALIGNED_CTE}
+SELECT session_id, hero_id, hero_ts, lap, rival_id, rival_ts, rival_dist FROM live_aligned"""
+
+ALIGN_GHOST = f"""WITH {LAPS_CTE},
+  probe AS (SELECT p.*, f.vehicle_id AS ghost_vehicle_id, f.lap AS ghost_lap
+            FROM prepared p JOIN fastest f USING (session_id)),
+  m AS (
+    SELECT p.session_id, p.vehicle_id, p.ts, p.lap, p.ghost_vehicle_id, p.ghost_lap,
+           arg_min(g.ts, (abs(g.dist - p.dist), g.ts)) AS ghost_ts,
+           arg_min(g.dist, (abs(g.dist - p.dist), g.ts)) AS ghost_dist
+    FROM probe p LEFT JOIN prepared g
+      ON g.session_id = p.session_id AND g.vehicle_id = p.ghost_vehicle_id AND g.lap = p.ghost_lap
+     AND g.dist IS NOT NULL AND p.dist IS NOT NULL
+    GROUP BY ALL)
+SELECT * FROM m"""
+
+
+def _metrics_sql(src: str) -> str:
+    """Heuristic metrics over a relation with h_* / r_* columns and ``matched``."""
+    return f"""
+  s0 AS (
+    SELECT *, coalesce(h_speed, 0) / 3.6 AS hv, coalesce(r_speed, 0) / 3.6 AS rv,
+           coalesce(h_accx, 0) * 9.81 AS hax, coalesce(r_accx, 0) * 9.81 AS rax,
+           coalesce(h_dist, -1) AS hd, coalesce(r_dist, -1) AS rd,
+           coalesce(h_lat, 0) AS hlat, coalesce(r_lat, 0) AS rlat,
+           coalesce(h_lon, 0) AS hlon, coalesce(r_lon, 0) AS rlon
+    FROM {src}),
+  s1 AS (
+    SELECT *, greatest(0.0, hv + hax * 2.0) - greatest(0.0, rv + rax * 2.0) AS closing_speed,
+           CASE WHEN hd >= 0 AND rd >= 0 AND abs(hd - rd) < 2000 THEN abs(hd - rd)
+                WHEN hlat <> 0 AND rlat <> 0 THEN 6371000.0 * (2 * atan2(
+                   sqrt(least(1.0, sin(radians(rlat - hlat) / 2.0) ^ 2 + cos(radians(hlat)) * cos(radians(rlat)) * sin(radians(rlon - hlon) / 2.0) ^ 2)),
+                   sqrt(1 - least(1.0, sin(radians(rlat - hlat) / 2.0) ^ 2 + cos(radians(hlat)) * cos(radians(rlat)) * sin(radians(rlon - hlon) / 2.0) ^ 2))))
+                ELSE 100.0 END AS gap,
+           coalesce(r_brake_f, 0) > 1 OR coalesce(r_brake_r, 0) > 1 OR coalesce(r_accx, 0) < -0.25
+             AS is_braking,
+           abs(coalesce(h_accy, 0)) < 0.3 AND abs(coalesce(h_steering, 0)) < 20
+             AND abs(coalesce(r_steering, 0)) < 30 AS space_ok
+    FROM s0),
+  s2 AS (
+    SELECT *, CASE WHEN closing_speed > 0.1 THEN gap / closing_speed ELSE 'inf'::DOUBLE END
+                AS time_to_close,
+           (hv * hv / (2 * CASE WHEN is_braking THEN least(greatest(abs(rax), 2.0), 15.0) ELSE 5.0 END))
+             / greatest(hv, 1.0) AS time_before_brake,
+           1.0 / (1.0 + exp(-least(greatest(closing_speed, -20.0), 20.0))) AS speed_score
+    FROM s1),
+  s3 AS (
+    SELECT *, CASE WHEN time_before_brake > 0
+                   THEN 1.0 - least(greatest(time_to_close / time_before_brake, 0.0), 1.0)
+                   ELSE 0.0 END AS gap_score
+    FROM s2),
+  s4 AS (
+    SELECT *, 0.5 * speed_score + 0.35 * gap_score + 0.15 * CAST(space_ok AS DOUBLE) AS probability
+    FROM s3),
+  scored AS (
+    SELECT *, probability >= 0.65 AND time_to_close < time_before_brake AND space_ok AS decision,
+           list_filter([
+             CASE WHEN hv - rv > 2 THEN 'You are ' || printf('%.0f', abs(hv - rv) * 3.6) || ' km/h FASTER'
+                  WHEN hv - rv < -2 THEN 'Rival is ' || printf('%.0f', abs(hv - rv) * 3.6) || ' km/h FASTER' END,
+             CASE WHEN is_braking AND coalesce(h_brake_f, 0) < 5 THEN 'Rival is BRAKING earlier' END,
+             CASE WHEN coalesce(r_throttle, 0) > coalesce(h_throttle, 0) + 20
+                  THEN 'Rival is on THROTTLE earlier' END], lambda x: x IS NOT NULL) AS fb
+    FROM s4),
+  explained AS (
+    SELECT *,
+      CASE WHEN matched THEN 100 * probability ELSE 0.0 END AS pct,
+      CASE WHEN NOT matched THEN ['Missing Data'] ELSE list_filter([
+        CASE WHEN decision THEN 'Overtake Feasible' END,
+        CASE WHEN closing_speed > 0.5 THEN 'High Closing Speed (' || printf('%.1f', closing_speed) || ' m/s)'
+             WHEN closing_speed > 0 THEN 'Closing (' || printf('%.1f', closing_speed) || ' m/s)'
+             ELSE 'Not Closing' END,
+        CASE WHEN space_ok THEN 'Space Available' ELSE 'No Space / Cornering' END,
+        CASE WHEN time_to_close < time_before_brake THEN 'Time Window Open'
+             ELSE 'Braking Zone Too Close' END], lambda x: x IS NOT NULL) END AS reasons,
+      CASE WHEN matched THEN fb ELSE []::VARCHAR[] END AS feedback
+    FROM scored)
+"""
+
+
+def _smoothed_sql(src: str, key: str, order: str) -> str:
+    """Exact sequential smoothing by a recursive query (alpha 0.15)."""
+    return f"""
+  numbered AS (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS k FROM {src}),
+  rec AS (
+    SELECT {key}, k, 0.15 * pct AS smoothed FROM numbered WHERE k = 1
+    UNION ALL
+    SELECT n.{key.replace(', ', ', n.')}, n.k, 0.15 * n.pct + 0.85 * rec.smoothed
+    FROM rec JOIN numbered n USING ({key}) WHERE n.k = rec.k + 1),
+  smoothed AS (SELECT n.*, rec.smoothed FROM numbered n JOIN rec USING ({key}, k))
+"""
+
+
+LIVE_SCORED_CTE = LIVE_ALIGNED_CTE + "," + _metrics_sql("live_aligned")
+
+OVERTAKE_METRICS = f"""WITH {LIVE_SCORED_CTE}
+SELECT session_id, hero_id, hero_ts, rival_id, gap, closing_speed, time_to_close,
+       time_before_brake, space_ok, speed_score, gap_score, probability, decision
+FROM explained WHERE matched"""
+
+OVERTAKE_FEEDBACK = f"""WITH {LIVE_SCORED_CTE}
+SELECT session_id, hero_id, hero_ts, rival_id, feedback FROM explained WHERE matched"""
+
+OVERTAKE_REASONS = f"""WITH {LIVE_SCORED_CTE}
+SELECT session_id, hero_id, hero_ts, rival_id, pct, reasons FROM explained"""
+
+LIVE_SMOOTHED_CTE = LIVE_SCORED_CTE + "," + _smoothed_sql(
+    "explained", "session_id, hero_id, rival_id", "hero_ts")
+
+SMOOTH_PROBABILITY = f"""WITH RECURSIVE {LIVE_SMOOTHED_CTE}
+SELECT session_id, hero_id, hero_ts, rival_id, pct, smoothed FROM smoothed"""
+
+_BAND = "CASE WHEN smoothed > 60 THEN 'green' WHEN smoothed > 30 THEN 'yellow' ELSE 'red' END"
+
+PROBABILITY_BAND = f"""WITH RECURSIVE {LIVE_SMOOTHED_CTE}
+SELECT session_id, hero_id, hero_ts, rival_id, smoothed, {_BAND} AS band FROM smoothed"""
+
+LIVE_BATTLE_REPORT = f"""WITH RECURSIVE {LIVE_SMOOTHED_CTE}
+SELECT session_id, hero_id, hero_ts, rival_id, lap, rival_ts,
+       CASE WHEN matched THEN gap END AS gap,
+       CASE WHEN matched THEN closing_speed END AS closing_speed,
+       CASE WHEN matched THEN time_to_close END AS time_to_close,
+       CASE WHEN matched THEN time_before_brake END AS time_before_brake,
+       CASE WHEN matched THEN space_ok END AS space_ok,
+       CASE WHEN matched THEN probability END AS probability,
+       matched AND decision AS decision, pct, smoothed, {_BAND} AS band, reasons, feedback
+FROM smoothed"""
+
+OVERTAKE_OPPORTUNITY_SUMMARY = f"""WITH RECURSIVE {LIVE_SMOOTHED_CTE}
+SELECT session_id, hero_id, rival_id, count(*) AS samples, count(rival_ts) AS matched_samples,
+       count(*) FILTER (WHERE matched AND decision) AS feasible_samples,
+       max(pct) AS max_pct, max(smoothed) AS max_smoothed,
+       min(hero_ts) FILTER (WHERE matched AND decision) AS first_feasible_ts
+FROM smoothed GROUP BY ALL"""
