@@ -19,6 +19,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -73,3 +74,15 @@ def fresh_table_dir(spark: SparkSession, name: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` stored as ``<root>/<name>.parquet``."""
     return os.path.join(root, f"{name}.parquet")
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where one prepared table feeds several branches of a plan: the
+    branches then scan the checkpoint instead of recomputing (and re-reading
+    the raw input) per branch, and a lost executor does not force the whole
+    lineage to be recomputed.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.config import materialize
 from pitwall.functions.scoring import DEFAULT_PARAMS, OvertakeParams, probability_band, readout_texts
 from pitwall.operators.align import align_all_laps, align_ghost, align_live, score_aligned
 from pitwall.operators.laps import fastest_laps, lap_times, valid_laps, vehicle_pairs
@@ -31,7 +32,9 @@ METRICS_OUT = ["gap", "closing_speed", "time_to_close", "time_before_brake", "sp
 
 
 def _prepared(spark: SparkSession, root: str) -> DataFrame:
-    return prepare(read_raw_readings(spark, root))
+    """Prepared telemetry, computed once and checkpointed: every battle job
+    reads it in several branches (hero probes, rival candidates, pair list)."""
+    return materialize(prepare(read_raw_readings(spark, root)))
 
 
 def live_battle_scores(prepared: DataFrame, pairs: DataFrame | None = None,

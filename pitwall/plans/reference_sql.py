@@ -304,14 +304,16 @@ def _metrics_sql(src: str) -> str:
 
 def _smoothed_sql(src: str, key: str, order: str) -> str:
     """Exact sequential smoothing by a recursive query (alpha 0.15)."""
+    nkey = "n." + key.replace(", ", ", n.")
     return f"""
-  numbered AS (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS k FROM {src}),
+  numbered AS (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS _sk
+               FROM {src}),
   rec AS (
-    SELECT {key}, k, 0.15 * pct AS smoothed FROM numbered WHERE k = 1
+    SELECT {key}, _sk, 0.15 * pct AS smoothed FROM numbered WHERE _sk = 1
     UNION ALL
-    SELECT n.{key.replace(', ', ', n.')}, n.k, 0.15 * n.pct + 0.85 * rec.smoothed
-    FROM rec JOIN numbered n USING ({key}) WHERE n.k = rec.k + 1),
-  smoothed AS (SELECT n.*, rec.smoothed FROM numbered n JOIN rec USING ({key}, k))
+    SELECT {nkey}, n._sk, 0.15 * n.pct + 0.85 * rec.smoothed
+    FROM rec JOIN numbered n USING ({key}) WHERE n._sk = rec._sk + 1),
+  smoothed AS (SELECT n.*, rec.smoothed FROM numbered n JOIN rec USING ({key}, _sk))
 """
 
 
@@ -356,3 +358,174 @@ SELECT session_id, hero_id, rival_id, count(*) AS samples, count(rival_ts) AS ma
        max(pct) AS max_pct, max(smoothed) AS max_smoothed,
        min(hero_ts) FILTER (WHERE matched AND decision) AS first_feasible_ts
 FROM smoothed GROUP BY ALL"""
+
+_SECTOR = ("CASE WHEN 0.0 * {l} <= {d} AND {d} < 1.0 * {l} THEN 1 "
+           "WHEN 1.0 * {l} <= {d} AND {d} < 2.0 * {l} THEN 2 "
+           "WHEN 2.0 * {l} <= {d} AND {d} < 3.0 * {l} THEN 3 END")
+_DUR = "(epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6"
+
+SECTORS_CTE = LAPS_CTE + f""",
+  lap_len AS (SELECT session_id, vehicle_id, lap, max(dist) / 3.0 AS len FROM prepared
+              GROUP BY ALL HAVING max(dist) IS NOT NULL),
+  own_sectors AS (
+    SELECT session_id, vehicle_id, lap, CAST(sector AS INTEGER) AS sector, {_DUR} AS time_s,
+           count(*) AS samples
+    FROM (SELECT p.*, {_SECTOR.format(l='l.len', d='p.dist')} AS sector
+          FROM prepared p JOIN lap_len l USING (session_id, vehicle_id, lap))
+    WHERE sector IS NOT NULL GROUP BY ALL),
+  rival_sectors AS (
+    SELECT session_id, hero_id, rival_id, lap, sector, {_DUR} AS rival_s
+    FROM (SELECT p.session_id, l.vehicle_id AS hero_id, p.vehicle_id AS rival_id, p.lap, p.ts,
+                 {_SECTOR.format(l='l.len', d='p.dist')} AS sector
+          FROM prepared p JOIN lap_len l ON p.session_id = l.session_id AND p.lap = l.lap
+                                        AND p.vehicle_id <> l.vehicle_id)
+    WHERE sector IS NOT NULL GROUP BY ALL),
+  live_sectors AS (
+    SELECT h.session_id, h.vehicle_id AS hero_id, r.rival_id, h.lap, h.sector, h.time_s AS hero_s,
+           r.rival_s, h.time_s - r.rival_s AS delta_s
+    FROM own_sectors h JOIN rival_sectors r
+      ON r.session_id = h.session_id AND r.hero_id = h.vehicle_id AND r.lap = h.lap
+     AND r.sector = h.sector)
+"""
+
+SECTOR_TIMES = f"WITH {SECTORS_CTE} SELECT * FROM own_sectors"
+
+COMPARE_SECTORS_LIVE = f"WITH {SECTORS_CTE} SELECT * FROM live_sectors"
+
+_WINNER = ("CASE WHEN delta_s < 0 THEN 'HERO' ELSE 'RIVAL' END AS winner, "
+           "printf('%+.3f', delta_s) || 's' AS delta_label")
+
+SECTOR_WINNER_LABELS = f"""WITH {SECTORS_CTE}
+SELECT session_id, hero_id, rival_id, lap, sector, {_WINNER} FROM live_sectors"""
+
+GHOST_SECTOR_REPORT = f"""WITH {SECTORS_CTE},
+  ghost_t AS (
+    SELECT session_id, vehicle_id, lap, ghost_vehicle_id, ghost_lap, sector, {_DUR} AS ghost_s
+    FROM (SELECT l.session_id, l.vehicle_id, l.lap, f.vehicle_id AS ghost_vehicle_id,
+                 f.lap AS ghost_lap, g.ts, {_SECTOR.format(l='l.len', d='g.dist')} AS sector
+          FROM lap_len l JOIN fastest f USING (session_id)
+          JOIN prepared g ON g.session_id = f.session_id AND g.vehicle_id = f.vehicle_id
+                         AND g.lap = f.lap)
+    WHERE sector IS NOT NULL GROUP BY ALL)
+SELECT h.session_id, h.vehicle_id, h.lap, g.ghost_vehicle_id, g.ghost_lap, h.sector,
+       h.time_s AS hero_s, g.ghost_s, h.time_s - g.ghost_s AS delta_s,
+       CASE WHEN h.time_s - g.ghost_s < 0 THEN 'HERO' ELSE 'RIVAL' END AS winner,
+       printf('%+.3f', h.time_s - g.ghost_s) || 's' AS delta_label
+FROM own_sectors h JOIN ghost_t g USING (session_id, vehicle_id, lap, sector)"""
+
+COMPARISON_TRACE = f"""WITH {SECTORS_CTE},
+  k AS (SELECT DISTINCT session_id, hero_id, rival_id, lap FROM live_sectors)
+SELECT k.session_id, k.hero_id, k.rival_id, k.lap, 'Hero' AS car, p.ts, p.dist, p.speed,
+       p.throttle, p.brake_f, p.accx, p.accy
+FROM k JOIN prepared p ON p.session_id = k.session_id AND p.vehicle_id = k.hero_id AND p.lap = k.lap
+UNION ALL
+SELECT k.session_id, k.hero_id, k.rival_id, k.lap, 'Rival' AS car, p.ts, p.dist, p.speed,
+       p.throttle, p.brake_f, p.accx, p.accy
+FROM k JOIN prepared p ON p.session_id = k.session_id AND p.vehicle_id = k.rival_id AND p.lap = k.lap"""
+
+LAP_TRACE_BY_DISTANCE = f"""WITH {PREPARED_CTE}
+SELECT session_id, vehicle_id, lap,
+       CAST(row_number() OVER (PARTITION BY session_id, vehicle_id, lap ORDER BY dist, ts) AS INTEGER)
+         AS seq, dist, ts, speed, throttle, brake_f
+FROM prepared WHERE dist IS NOT NULL"""
+
+TRACK_OUTLINE = f"""WITH {PREPARED_CTE}
+SELECT DISTINCT session_id, lon, lat FROM (
+  SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY vehicle_id, ts) - 1 AS pos
+  FROM prepared) WHERE pos % 50 = 0"""
+
+REQUESTS_CTE = LAPS_CTE + """,
+  req AS (SELECT DISTINCT * FROM battle_requests),
+  num AS (SELECT *, row_number() OVER (PARTITION BY session_id, vehicle_id ORDER BY ts) - 1 AS k,
+                 count(*) OVER (PARTITION BY session_id, vehicle_id) AS n
+          FROM prepared),
+  counts AS (SELECT DISTINCT session_id, vehicle_id, n FROM num),
+  st AS (
+    SELECT r.*, CAST(least(r.sim_step, c.n - 1) AS INTEGER) AS position
+    FROM req r LEFT JOIN counts c ON c.session_id = r.session_id AND c.vehicle_id = r.hero_id),
+  st2 AS (
+    SELECT st.*, num.ts AS hero_ts, num.lap AS hero_lap, num.dist AS hero_dist
+    FROM st LEFT JOIN num ON num.session_id = st.session_id AND num.vehicle_id = st.hero_id
+                         AND num.k = st.position),
+  res AS (
+    SELECT st2.*, f.vehicle_id AS gcar, f.lap AS glap,
+           CASE WHEN mode = 'Ghost (Session Best)' AND f.vehicle_id IS NOT NULL THEN f.vehicle_id
+                ELSE rival_id END AS rival_id_used,
+           CAST(CASE WHEN mode = 'Ghost (Session Best)' AND f.vehicle_id IS NOT NULL THEN f.lap
+                     WHEN mode = 'Ghost (Session Best)' THEN NULL ELSE hero_lap END AS INTEGER)
+             AS target_lap
+    FROM st2 LEFT JOIN fastest f USING (session_id))
+"""
+
+STATE_AT_STEP = f"""WITH {REQUESTS_CTE}
+SELECT request_id, session_id, hero_id, position, hero_ts, hero_lap AS lap, hero_dist AS dist
+FROM st2"""
+
+REQUESTED_BATTLE_STATE = f"""WITH {REQUESTS_CTE},
+  m AS (
+    SELECT res.request_id, arg_min(p.ts, (abs(p.dist - res.hero_dist), p.ts)) AS rival_ts,
+           arg_min(p.lap, (abs(p.dist - res.hero_dist), p.ts)) AS rival_lap
+    FROM res LEFT JOIN prepared p
+      ON p.session_id = res.session_id AND p.vehicle_id = res.rival_id_used
+     AND res.rival_id_used <> res.hero_id AND (res.target_lap IS NULL OR p.lap = res.target_lap)
+     AND p.dist IS NOT NULL AND res.hero_dist IS NOT NULL
+    GROUP BY res.request_id)
+SELECT res.request_id, mode, hero_ts, hero_lap, rival_id_used, target_lap, rival_ts, rival_lap,
+       hero_ts IS NOT NULL AND rival_ts IS NOT NULL AS matched
+FROM res JOIN m USING (request_id)"""
+
+_TRAIL_CTE = REQUESTS_CTE + """,
+  asks AS (
+    SELECT request_id, session_id, 'Hero' AS car, hero_id AS vid, hero_lap AS lap_rule,
+           hero_dist AS d FROM res WHERE hero_ts IS NOT NULL AND hero_dist IS NOT NULL
+    UNION ALL
+    SELECT request_id, session_id, 'Rival', rival_id_used, target_lap, hero_dist
+    FROM res WHERE hero_ts IS NOT NULL AND hero_dist IS NOT NULL AND rival_id_used IS NOT NULL),
+  trail AS (
+    SELECT request_id, car,
+           CAST(row_number() OVER (PARTITION BY request_id, car ORDER BY p.ts) - 1 AS INTEGER) AS seq,
+           a.vid AS vehicle_id, p.ts, p.lap, p.dist, p.speed, p.throttle, p.brake_f, p.accx, p.accy
+    FROM asks a JOIN prepared p
+      ON p.session_id = a.session_id AND p.vehicle_id = a.vid
+     AND (a.lap_rule IS NULL OR p.lap = a.lap_rule) AND p.dist > a.d - 500 AND p.dist <= a.d)
+"""
+
+TRAILING_TRACE = f"WITH {_TRAIL_CTE} SELECT * FROM trail"
+
+DOWNSAMPLE_TRACE = f"""WITH {_TRAIL_CTE}
+SELECT request_id, car, seq, vehicle_id, ts, dist, speed, throttle, brake_f, accx, accy
+FROM trail WHERE seq % 5 = 0"""
+
+_HP = ", ".join(f"n.{c} AS h_{c}" for c in _CH)
+
+_REPORT_CTE = REQUESTS_CTE + f""",
+  probes AS (
+    SELECT res.request_id, res.session_id, res.position, n.k, {_HP},
+           CASE WHEN res.mode <> 'Ghost (Session Best)' THEN n.lap
+                WHEN res.gcar IS NOT NULL THEN res.glap END AS want_lap,
+           CASE WHEN res.rival_id_used <> res.hero_id THEN res.rival_id_used END AS want_car
+    FROM res JOIN num n ON n.session_id = res.session_id AND n.vehicle_id = res.hero_id
+                       AND n.k <= res.position),
+  pm AS (
+    SELECT pr.request_id, pr.k, arg_min(p.ts, (abs(p.dist - pr.h_dist), p.ts)) AS rts
+    FROM probes pr LEFT JOIN prepared p
+      ON p.session_id = pr.session_id AND p.vehicle_id = pr.want_car
+     AND (pr.want_lap IS NULL OR p.lap = pr.want_lap) AND p.dist IS NOT NULL AND pr.h_dist IS NOT NULL
+    GROUP BY ALL),
+  req_aligned AS (
+    SELECT pr.*, {_R}, pm.rts IS NOT NULL AS matched
+    FROM probes pr JOIN pm USING (request_id, k)
+    LEFT JOIN prepared r ON r.session_id = pr.session_id AND r.vehicle_id = pr.want_car AND r.ts = pm.rts)
+"""
+
+REQUESTED_BATTLE_REPORT = f"""WITH RECURSIVE {_REPORT_CTE}, {_metrics_sql('req_aligned')},
+  {_smoothed_sql('explained', 'request_id', 'k').strip()}
+SELECT req.request_id, coalesce(s.matched, false) AS matched,
+       CASE WHEN s.matched THEN s.gap END AS gap,
+       CASE WHEN s.matched THEN s.closing_speed END AS closing_speed,
+       CASE WHEN s.matched THEN s.probability END AS probability,
+       coalesce(s.matched AND s.decision, false) AS decision, coalesce(s.pct, 0.0) AS pct,
+       coalesce(s.smoothed, 0.0) AS smoothed, coalesce(s.reasons, ['Missing Data']) AS reasons,
+       coalesce(s.feedback, []::VARCHAR[]) AS feedback
+FROM (SELECT DISTINCT request_id FROM req) req
+LEFT JOIN (SELECT * FROM smoothed WHERE k = position) s USING (request_id)"""
