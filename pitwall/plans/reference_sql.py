@@ -529,3 +529,55 @@ SELECT req.request_id, coalesce(s.matched, false) AS matched,
        coalesce(s.feedback, []::VARCHAR[]) AS feedback
 FROM (SELECT DISTINCT request_id FROM req) req
 LEFT JOIN (SELECT * FROM smoothed WHERE k = position) s USING (request_id)"""
+
+_FORM = r"""CASE WHEN timestamp IS NULL OR t = '' THEN 'null'
+            WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z') AND ts IS NOT NULL
+              THEN 'iso_z'
+            WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}') AND ts IS NOT NULL
+              THEN 'space_utc'
+            ELSE 'bad' END"""
+
+PARSE_READING_TIMESTAMPS = f"""WITH classified AS ({CLASSIFIED_READINGS})
+SELECT session_id, {_FORM} AS form, count(*) AS readings, min(ts) AS first_ts, max(ts) AS last_ts
+FROM classified GROUP BY ALL"""
+
+COERCE_CHANNEL_VALUES = f"""WITH classified AS ({CLASSIFIED_READINGS})
+SELECT session_id, telemetry_name, count(*) AS readings,
+       count(*) FILTER (WHERE telemetry_value IS NULL) AS null_values,
+       count(*) FILTER (WHERE telemetry_value IS NOT NULL AND value IS NULL) AS junk_values,
+       count(value) AS numeric_values, min(value) AS min_value, max(value) AS max_value
+FROM classified GROUP BY ALL"""
+
+DUPLICATE_CELL_REPORT = f"""WITH {SELECTED_CTE}
+SELECT session_id, vehicle_id, ts, channel, count(*) AS readings,
+       count(DISTINCT value) AS distinct_values,
+       arg_min(value, ingest_seq) FILTER (WHERE value IS NOT NULL) AS first_value,
+       count(DISTINCT value) > 1 AS conflicting
+FROM selected GROUP BY ALL HAVING count(*) >= 2"""
+
+LATE_READING_REPORT = f"""WITH {VALID_READINGS_CTE}
+SELECT session_id, vehicle_id, count(*) AS readings,
+       count(*) FILTER (WHERE (epoch_us(received_at) - epoch_us(ts)) / 1e6 > 120) AS late_readings,
+       max((epoch_us(received_at) - epoch_us(ts)) / 1e6) AS max_delay_s,
+       count(*) FILTER (WHERE (epoch_us(received_at) - epoch_us(ts)) / 1e6 > 120) / count(*)
+         AS late_share
+FROM valid GROUP BY ALL"""
+
+CHANNEL_COVERAGE = f"""WITH {PIVOTED_CTE},
+  per_car AS (SELECT session_id, vehicle_id, count(*) AS samples,
+                     {', '.join(f'count({c}) AS {c}' for c in _CH)}
+              FROM pivoted GROUP BY ALL)
+SELECT session_id, vehicle_id, channel, samples, reported, reported / samples AS coverage
+FROM per_car UNPIVOT (reported FOR channel IN ({', '.join(_CH)}))"""
+
+VALIDATE_TELEMETRY = f"""WITH {PREPARED_CTE},
+  per_car AS (SELECT session_id, vehicle_id, count(lat) > 0 AS has_lat, count(lon) > 0 AS has_lon,
+                     count(dist) > 0 AS has_dist FROM prepared GROUP BY ALL),
+  s AS (SELECT session_id, count(*) AS cars, count(*) FILTER (WHERE NOT has_lat) AS no_lat,
+               count(*) FILTER (WHERE NOT has_lon) AS no_lon,
+               count(*) FILTER (WHERE NOT has_dist) AS no_dist FROM per_car GROUP BY ALL)
+SELECT session_id, 'lat_present' AS "check", no_lat < cars AS passed,
+       CASE WHEN no_lat < cars THEN 0 ELSE no_lat END AS failing_vehicles FROM s
+UNION ALL SELECT session_id, 'lon_present', no_lon < cars, CASE WHEN no_lon < cars THEN 0 ELSE no_lon END FROM s
+UNION ALL SELECT session_id, 'lon_numeric', no_lon < cars, CASE WHEN no_lon < cars THEN 0 ELSE no_lon END FROM s
+UNION ALL SELECT session_id, 'dist_present', no_dist = 0, no_dist FROM s"""
