@@ -11,35 +11,62 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The two accepted timestamp spellings, and the numeric text rule for values.
-ISO_Z_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
-SPACE_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$"
-DECIMAL_PATTERN = r"^[+-]?\d+(\.\d*)?([eE][+-]?\d+)?$"
+# The two accepted timestamp spellings are YYYY-MM-DDTHH:MM:SS.fffZ and
+# YYYY-MM-DD HH:MM:SS.fff (both UTC); the second is rewritten into the first.
 _ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 
 
+# Whitespace stripped from both ends of raw text before parsing.
+BLANKS = " \t\n\r\f\u000b"
+
+
 def trim_blanks(c: Column) -> Column:
     """Strip leading and trailing whitespace (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(BLANKS))
+
+
+def _iso_z_shape(t: Column) -> Column:
+    return (F.length(t) == 24) & (F.substring(t, 11, 1) == "T") & t.endswith("Z")
+
+
+def _space_shape(t: Column) -> Column:
+    return (F.length(t) == 23) & (F.substring(t, 11, 1) == " ")
+
+
+def _parse_trimmed(t: Column) -> Column:
+    # The strict parser checks every digit field; the shape checks pin the
+    # separators and the exact length (three fraction digits, nothing after).
+    iso = (F.when(_iso_z_shape(t), t)
+           .when(_space_shape(t), F.concat(F.regexp_replace(t, " ", "T"), F.lit("Z"))))
+    return F.try_to_timestamp(iso, F.lit(_ISO_FORMAT))
+
+
+def parse_reading_timestamp(text: Column) -> Column:
+    """Instant of a raw timestamp, or NULL when it is missing or invalid."""
+    return _parse_trimmed(trim_blanks(text))
 
 
 def timestamp_form(text: Column) -> Column:
     """Which spelling a raw timestamp uses: iso_z, space_utc, null or bad."""
     t = trim_blanks(text)
-    parsed = parse_reading_timestamp(text)
+    parsed = _parse_trimmed(t)
     return (F.when(text.isNull() | (t == ""), F.lit("null"))
-            .when(t.rlike(ISO_Z_PATTERN) & parsed.isNotNull(), F.lit("iso_z"))
-            .when(t.rlike(SPACE_UTC_PATTERN) & parsed.isNotNull(), F.lit("space_utc"))
-            .otherwise(F.lit("bad")))
+            .when(parsed.isNull(), F.lit("bad"))
+            .when(_iso_z_shape(t), F.lit("iso_z"))
+            .otherwise(F.lit("space_utc")))
 
 
-def parse_reading_timestamp(text: Column) -> Column:
-    """Instant of a raw timestamp, or NULL when it is missing or invalid."""
-    t = trim_blanks(text)
-    iso = (F.when(t.rlike(ISO_Z_PATTERN), t)
-           .when(t.rlike(SPACE_UTC_PATTERN),
-                 F.concat(F.regexp_replace(t, " ", "T"), F.lit("Z"))))
-    return F.try_to_timestamp(iso, F.lit(_ISO_FORMAT))
+def _is_decimal_text(t: Column) -> Column:
+    """Optional sign, digits, optional fraction, optional exponent.
+
+    Checked without a regular expression: only sign, digit, point and
+    exponent characters, a digit first (after the sign), and a successful
+    cast -- which rejects misplaced signs, points and exponents.
+    """
+    first = F.substring(t, 1, 1)
+    lead = F.when(first.isin("+", "-"), F.substring(t, 2, 1)).otherwise(first)
+    return ((F.translate(t, "0123456789+-.eE", "") == "")
+            & (lead >= "0") & (lead <= "9"))
 
 
 def parse_finite_double(text: Column) -> Column:
@@ -49,7 +76,7 @@ def parse_finite_double(text: Column) -> Column:
     numbers too large for a double.
     """
     t = trim_blanks(text)
-    v = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    v = F.when(_is_decimal_text(t), t.try_cast("double"))
     return F.when(F.abs(v) < F.lit(float("inf")), v)
 
 

@@ -70,44 +70,60 @@ def _first_in_file_order(name: str) -> F.Column:
     return F.min_by(F.col("value"), order)
 
 
+SPEED_SPELLINGS = ["Speed", "speed"]
+
+
+def session_speed_choice(selected: DataFrame) -> DataFrame:
+    """Per session, the speed spelling to use, from the speed readings only.
+
+    Only rows named ``Speed`` or ``speed`` reach this aggregation (the name
+    filter is pushed into the scan), so it costs a small fraction of the
+    main pass; the result is one row per session.
+    """
+    speed = selected.where(F.col("channel").isin(SPEED_SPELLINGS) & F.col("value").isNotNull())
+    agg = speed.groupBy("session_id").agg(
+        F.count(F.when(F.col("channel") == "Speed", 1)).alias("has_upper"),
+        F.count(F.when(F.col("channel") == "speed", 1)).alias("has_lower"))
+    return agg.select("session_id", F.when(F.col("has_upper") > 0, F.lit("Speed"))
+                      .when(F.col("has_lower") > 0, F.lit("speed")).alias("speed_source"))
+
+
+def with_chosen_speed(selected: DataFrame, speed_source: DataFrame) -> DataFrame:
+    """Drop the speed spelling a session does not use; rename the used one ``speed``.
+
+    The per-session choice joins the readings by broadcast once adaptive
+    execution has measured it (one row per session).
+    """
+    joined = selected.join(speed_source.select("session_id", "speed_source"), "session_id",
+                           "left")
+    is_speed = F.col("channel").isin(SPEED_SPELLINGS)
+    keep = ~is_speed | (F.col("channel") == F.col("speed_source"))
+    return (joined.where(keep)
+            .withColumn("channel", F.when(is_speed, F.lit("speed")).otherwise(F.col("channel")))
+            .drop("speed_source"))
+
+
 def pivot_readings(selected: DataFrame) -> DataFrame:
-    """One row per car sample with the first non-NULL value of each raw channel.
+    """One row per car sample with the first non-NULL value of each channel.
 
-    Readings with a NULL value never contribute, so they are dropped before the
-    shuffle; the partial (map-side) aggregation then folds the ~10 readings of
-    a sample into one row before anything crosses the network.  Both speed
-    spellings are kept as ``speed_upper`` / ``speed_lower``.
+    ``selected`` carries one speed spelling already renamed ``speed``.
+    Readings with a NULL value never contribute, so they are dropped before
+    the shuffle; the partial (map-side) aggregation then folds the ~10
+    readings of a sample into one row before anything crosses the network.
     """
-    aggs = [_first_in_file_order("Speed").alias("speed_upper"),
-            _first_in_file_order("speed").alias("speed_lower")]
+    aggs = [_first_in_file_order("speed").alias("speed")]
     aggs += [_first_in_file_order(raw).alias(col) for raw, col in CHANNEL_COLUMNS.items()]
     return (selected.where(F.col("value").isNotNull())
-            .groupBy(*SAMPLE_KEY).agg(*aggs))
+            .groupBy(*SAMPLE_KEY).agg(*aggs)
+            .select(*SAMPLE_KEY, *CHANNELS))
 
 
-def choose_speed(pivoted: DataFrame, speed_source: DataFrame | None = None) -> DataFrame:
-    """Resolve ``speed`` from the session's chosen spelling and drop empty samples.
+def pivot_channels(selected: DataFrame, speed_source: DataFrame | None = None) -> DataFrame:
+    """Long selected readings to one sparse wide row per (session, car, ts).
 
-    Without an explicit ``speed_source`` table the choice is derived from the
-    pivoted rows themselves (any sample with ``Speed`` means the session has a
-    ``Speed`` reading).  The per-session table has one row per session; the
-    join is left to adaptive execution, which broadcasts it after measuring it.
+    Every output row has at least one non-NULL channel, since only non-NULL
+    readings of used channels enter the pivot.
     """
     if speed_source is None:
-        speed_source = (pivoted.groupBy("session_id")
-                        .agg(F.count("speed_upper").alias("_n_upper"))
-                        .select("session_id",
-                                F.when(F.col("_n_upper") > 0, F.lit("Speed"))
-                                 .otherwise(F.lit("speed")).alias("speed_source")))
-    joined = pivoted.join(speed_source.select("session_id", "speed_source"), "session_id", "left")
-    speed = (F.when(F.col("speed_source") == "Speed", F.col("speed_upper"))
-              .when(F.col("speed_source") == "speed", F.col("speed_lower")))
-    out = joined.select("session_id", "vehicle_id", "ts", speed.alias("speed"),
-                        *[F.col(c) for c in CHANNELS[1:]])
-    any_value = F.greatest(*[F.col(c).isNotNull() for c in CHANNELS])
-    return out.where(any_value)
-
-
-def pivot_channels(selected: DataFrame, speed_source: DataFrame | None = None) -> DataFrame:
-    """Long selected readings to one sparse wide row per (session, car, ts)."""
-    return choose_speed(pivot_readings(selected), speed_source)
+        speed_source = session_speed_choice(selected)
+    return pivot_readings(with_chosen_speed(selected, speed_source))

@@ -18,12 +18,11 @@ def with_validation(raw: DataFrame) -> DataFrame:
     missing_vehicle, missing_timestamp, bad_timestamp.  A bad value alone does
     not make a reading unusable: it becomes a NULL value.
     """
-    ts = parse_reading_timestamp(F.col("timestamp"))
     reason = (F.when(F.col("vehicle_id").isNull(), F.lit("missing_vehicle"))
               .when(F.col("timestamp").isNull() | (trim_blanks(F.col("timestamp")) == ""),
                     F.lit("missing_timestamp"))
-              .when(ts.isNull(), F.lit("bad_timestamp")))
-    return (raw.withColumn("ts", ts)
+              .when(F.col("ts").isNull(), F.lit("bad_timestamp")))
+    return (raw.withColumn("ts", parse_reading_timestamp(F.col("timestamp")))
                .withColumn("value", parse_finite_double(F.col("telemetry_value")))
                .withColumn("reason", reason))
 
