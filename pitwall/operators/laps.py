@@ -104,3 +104,10 @@ def vehicle_pairs(prepared: DataFrame) -> DataFrame:
     return (heroes.join(rivals, "session_id")
             .where(F.col("hero_id") != F.col("rival_id"))
             .select("session_id", "hero_id", "rival_id"))
+
+
+def lap_consistency(valid: DataFrame) -> DataFrame:
+    """Per session and car: valid lap count, mean and sample deviation of lap time."""
+    return valid.groupBy("session_id", "vehicle_id").agg(
+        F.count(F.lit(1)).alias("valid_laps"), F.min("duration_s").alias("best_s"),
+        F.avg("duration_s").alias("mean_s"), F.stddev_samp("duration_s").alias("stddev_s"))

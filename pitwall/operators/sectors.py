@@ -98,3 +98,24 @@ def winner_columns(delta: str = "delta_s") -> list[Column]:
     label = F.concat(F.format_string("%+.3f", rounded), F.lit("s"))
     return [F.when(d < 0, F.lit("HERO")).otherwise(F.lit("RIVAL")).alias("winner"),
             label.alias("delta_label")]
+
+
+def ideal_laps(sectors: DataFrame, valid_laps: DataFrame, n: int = N_SECTORS) -> DataFrame:
+    """Per session, the best time of each sector over all valid laps, and their sum.
+
+    The sum is the theoretical best lap; ``ideal_gap_s`` is how far the
+    session's fastest valid lap is from it.  Only sessions whose valid laps
+    cover every sector get an ideal lap.
+    """
+    timed = sectors.join(valid_laps.select(*LAP_KEY), LAP_KEY, "left_semi")
+    best = timed.groupBy("session_id", "sector").agg(F.min("time_s").alias("best_s"))
+    per_session = best.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("_sectors"),
+        *[F.max(F.when(F.col("sector") == k, F.col("best_s"))).alias(f"sector{k}_s")
+          for k in range(1, n + 1)])
+    fastest = valid_laps.groupBy("session_id").agg(F.min("duration_s").alias("fastest_s"))
+    ideal = sum((F.col(f"sector{k}_s") for k in range(2, n + 1)), F.col("sector1_s"))
+    return (per_session.where(F.col("_sectors") == n).drop("_sectors")
+            .withColumn("ideal_s", ideal)
+            .join(fastest, "session_id", "left")
+            .withColumn("ideal_gap_s", F.col("fastest_s") - F.col("ideal_s")))

@@ -46,3 +46,8 @@ def approx_lap_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def session_vehicles_job(spark: SparkSession, root: str) -> DataFrame:
     return laps.session_vehicles(prepare(read_raw_readings(spark, root)),
                                  read_table(spark, root, "cars"))
+
+
+def lap_consistency_job(spark: SparkSession, root: str) -> DataFrame:
+    """How evenly each car lapped: spread of its valid lap times."""
+    return laps.lap_consistency(laps.valid_laps(_laps(spark, root)))

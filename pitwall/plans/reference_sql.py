@@ -581,3 +581,22 @@ SELECT session_id, 'lat_present' AS "check", no_lat < cars AS passed,
 UNION ALL SELECT session_id, 'lon_present', no_lon < cars, CASE WHEN no_lon < cars THEN 0 ELSE no_lon END FROM s
 UNION ALL SELECT session_id, 'lon_numeric', no_lon < cars, CASE WHEN no_lon < cars THEN 0 ELSE no_lon END FROM s
 UNION ALL SELECT session_id, 'dist_present', no_dist = 0, no_dist FROM s"""
+
+LAP_CONSISTENCY = f"""WITH {LAPS_CTE}
+SELECT session_id, vehicle_id, count(*) AS valid_laps, min(duration_s) AS best_s,
+       avg(duration_s) AS mean_s, stddev_samp(duration_s) AS stddev_s
+FROM valid_laps GROUP BY ALL"""
+
+SESSION_IDEAL_LAP = f"""WITH {SECTORS_CTE},
+  best AS (SELECT o.session_id, o.sector, min(o.time_s) AS best_s
+           FROM own_sectors o JOIN valid_laps v USING (session_id, vehicle_id, lap)
+           GROUP BY ALL),
+  per AS (SELECT session_id, count(*) AS n,
+                 max(best_s) FILTER (WHERE sector = 1) AS sector1_s,
+                 max(best_s) FILTER (WHERE sector = 2) AS sector2_s,
+                 max(best_s) FILTER (WHERE sector = 3) AS sector3_s
+          FROM best GROUP BY ALL),
+  fastest_s AS (SELECT session_id, min(duration_s) AS fastest_s FROM valid_laps GROUP BY ALL)
+SELECT p.session_id, sector1_s, sector2_s, sector3_s, sector1_s + sector2_s + sector3_s AS ideal_s,
+       f.fastest_s, f.fastest_s - (sector1_s + sector2_s + sector3_s) AS ideal_gap_s
+FROM per p LEFT JOIN fastest_s f USING (session_id) WHERE n = 3"""

@@ -52,3 +52,10 @@ def lap_trace_by_distance(spark: SparkSession, root: str) -> DataFrame:
 
 def track_outline(spark: SparkSession, root: str) -> DataFrame:
     return traces.track_outline(_prepared(spark, root, reuse=True))
+
+
+def session_ideal_lap(spark: SparkSession, root: str) -> DataFrame:
+    """Theoretical best lap of each session from its best sectors."""
+    prepared = _prepared(spark, root, reuse=True)
+    return sectors.ideal_laps(sectors.sector_times(prepared),
+                              valid_laps(lap_times(prepared)))
