@@ -76,13 +76,15 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and read it back.
+def materialize(df, name: str = "materialized"):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Used where one prepared table feeds several branches of a plan: the
-    branches then scan the checkpoint instead of recomputing (and re-reading
-    the raw input) per branch, and a lost executor does not force the whole
-    lineage to be recomputed.
+    branches then scan the written table (with column pruning) instead of
+    recomputing it, and lineage is cut there, so a lost executor never
+    re-runs the upstream job.  Each call writes a new folder.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_table_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

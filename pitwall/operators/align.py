@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions.scoring import (DEFAULT_PARAMS, MISSING_DATA, OvertakeParams,
+from pitwall.functions.scoring import (DEFAULT_PARAMS, METRIC_COLUMNS, MISSING_DATA, OvertakeParams,
                                        feedback, overtake_metrics, reasons)
 from pitwall.operators.channels import CHANNELS
 from pitwall.operators.nearest import candidate_runs, match_nearest
@@ -86,20 +86,45 @@ def align_ghost(prepared: DataFrame, fastest: DataFrame) -> DataFrame:
     return unpack_match(matched)
 
 
-def score_aligned(aligned: DataFrame, params: OvertakeParams = DEFAULT_PARAMS,
-                  matched: str = "matched") -> DataFrame:
-    """Add metrics, ``pct``, ``reasons`` and ``feedback`` to aligned pair rows.
+# Channel columns the explanations still need after scoring.
+EXPLAIN_INPUTS = ["h_brake_f", "h_throttle", "r_throttle"]
+
 
-    Rows whose ``matched`` flag is false keep NULL metrics, decision false,
-    pct 0, reasons ['Missing Data'] and no feedback, so an unmatched rival is
-    never scored as a parked car.
+def score_metrics(aligned: DataFrame, params: OvertakeParams = DEFAULT_PARAMS,
+                  matched: str = "matched") -> DataFrame:
+    """Add the heuristic's metrics and ``pct`` to aligned pair rows.
+
+    Metrics are computed for every row (absent channels take their
+    defaults) and blanked in one final step where ``matched`` is false, so
+    the optimizer can share common sub-expressions.  Unmatched rows keep
+    NULL metrics, decision false and pct 0: an unmatched rival is never
+    scored as a parked car.  The per-channel columns are dropped except
+    those the explanations need.
     """
     ok = F.col(matched)
     df = aligned
     for name, expr in overtake_metrics(params).items():
-        df = df.withColumn(name, F.when(ok, expr))
-    return (df.withColumn("decision", F.coalesce(F.col("decision"), F.lit(False)))
-              .withColumn("pct", F.when(ok, F.col("probability") * 100.0).otherwise(F.lit(0.0)))
-              .withColumn("reasons", F.when(ok, reasons()).otherwise(F.array(F.lit(MISSING_DATA))))
-              .withColumn("feedback", F.when(ok, feedback(params)).otherwise(
-                  F.array().cast("array<string>"))))
+        df = df.withColumn(name, expr)
+    blank = {c: F.when(ok, F.col(c)) for c in METRIC_COLUMNS if c != "decision"}
+    blank["decision"] = ok & F.col("decision")
+    blank["pct"] = F.when(ok, F.col("probability") * 100.0).otherwise(F.lit(0.0))
+    channel_cols = [c for c in df.columns
+                    if (c.startswith("h_") or c.startswith("r_")) and c not in EXPLAIN_INPUTS]
+    return df.withColumns(blank).drop(*channel_cols, "decel")
+
+
+def explain_scores(scored: DataFrame, params: OvertakeParams = DEFAULT_PARAMS,
+                   matched: str = "matched") -> DataFrame:
+    """Add ``reasons`` and ``feedback``: ['Missing Data'] and no feedback when unmatched."""
+    ok = F.col(matched)
+    return (scored.withColumn("reasons", F.when(ok, reasons())
+                              .otherwise(F.array(F.lit(MISSING_DATA))))
+                  .withColumn("feedback", F.when(ok, feedback(params))
+                              .otherwise(F.array().cast("array<string>")))
+                  .drop(*EXPLAIN_INPUTS, "speed_delta", "is_braking"))
+
+
+def score_aligned(aligned: DataFrame, params: OvertakeParams = DEFAULT_PARAMS,
+                  matched: str = "matched") -> DataFrame:
+    """Metrics, ``pct``, ``reasons`` and ``feedback`` for aligned pair rows."""
+    return explain_scores(score_metrics(aligned, params, matched), params, matched)

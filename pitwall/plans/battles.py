@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from pitwall.config import materialize
 from pitwall.functions.scoring import DEFAULT_PARAMS, OvertakeParams, probability_band, readout_texts
-from pitwall.operators.align import align_all_laps, align_ghost, align_live, score_aligned
+from pitwall.operators.align import (align_all_laps, align_ghost, align_live, explain_scores,
+                                     score_metrics)
 from pitwall.operators.laps import fastest_laps, lap_times, valid_laps, vehicle_pairs
 from pitwall.operators.smoothing import exponential_smooth
 from pitwall.plans.preparation import prepare
@@ -44,9 +45,10 @@ def live_battle_scores(prepared: DataFrame, pairs: DataFrame | None = None,
     if pairs is None:
         pairs = vehicle_pairs(prepared)
     aligned = align_live(prepared, pairs).withColumn("matched", F.col("rival_ts").isNotNull())
-    scored = score_aligned(aligned, params)
+    scored = score_metrics(aligned, params)
     smoothed = exponential_smooth(scored, PAIR_KEY, "hero_ts", "pct", alpha)
-    return smoothed.withColumn("band", probability_band(F.col("smoothed")))
+    return explain_scores(smoothed, params).withColumn("band",
+                                                       probability_band(F.col("smoothed")))
 
 
 def ghost_battle_scores(prepared: DataFrame, fastest: DataFrame | None = None,
@@ -57,9 +59,10 @@ def ghost_battle_scores(prepared: DataFrame, fastest: DataFrame | None = None,
         fastest = fastest_laps(valid_laps(lap_times(prepared)))
     aligned = (align_ghost(prepared, fastest)
                .withColumn("matched", F.col("rival_ts").isNotNull()))
-    scored = score_aligned(aligned, params)
+    scored = score_metrics(aligned, params)
     smoothed = exponential_smooth(scored, ["session_id", "vehicle_id"], "ts", "pct", alpha)
-    return smoothed.withColumn("band", probability_band(F.col("smoothed")))
+    return explain_scores(smoothed, params).withColumn("band",
+                                                       probability_band(F.col("smoothed")))
 
 
 # ----------------------------------------------------------------- jobs
