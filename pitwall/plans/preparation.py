@@ -5,8 +5,10 @@ raw readings --validate--> valid readings --select/alias--> channel readings
 
 Physical plan: one Parquet scan (only the needed columns, the channel-name
 filter pushed into the scan), a partial aggregation that folds each sample's
-readings before the shuffle, one shuffle on (session, car) and one sort for
-all window steps.
+readings before the shuffle, then the block-parallel fill and lap scan of
+:func:`pitwall.operators.fill.fill_and_number_laps`: one shuffle of the wide
+rows on (session, car, time block), with only small per-block summaries
+shuffled on (session, car).
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.channels import CHANNELS, pivot_channels, select_channels, speed_sources
-from pitwall.operators.fill import forward_fill, with_distance_delta, with_lap_numbers
+from pitwall.operators.fill import fill_and_number_laps
 from pitwall.operators.readings import quarantined_readings, valid_readings
 from pitwall.sources.tables import read_raw_readings
 
@@ -29,8 +31,7 @@ def prepare(raw: DataFrame) -> DataFrame:
 
 
 def prepare_from_pivoted(wide: DataFrame) -> DataFrame:
-    filled = forward_fill(wide)
-    return with_lap_numbers(filled).select(*PREPARED_COLUMNS)
+    return fill_and_number_laps(wide).select(*PREPARED_COLUMNS)
 
 
 # ----------------------------------------------------------------- jobs
@@ -63,13 +64,13 @@ def pivoted_samples(spark: SparkSession, root: str) -> DataFrame:
 
 def filled_samples(spark: SparkSession, root: str) -> DataFrame:
     """Pivoted samples with every channel gap-filled per car."""
-    return forward_fill(pivoted_samples(spark, root)).select(
+    return fill_and_number_laps(pivoted_samples(spark, root)).select(
         "session_id", "vehicle_id", "ts", *CHANNELS)
 
 
 def distance_deltas(spark: SparkSession, root: str) -> DataFrame:
     """Distance travelled since each car's previous sample."""
-    return with_distance_delta(filled_samples(spark, root)).select(
+    return fill_and_number_laps(pivoted_samples(spark, root)).select(
         "session_id", "vehicle_id", "ts", "dist", "dist_delta", "is_reset")
 
 
