@@ -64,3 +64,42 @@ def exponential_smooth(df: DataFrame, key: Sequence[str], order: str, value: str
              .otherwise(F.lit(0.0))
     return (local.withColumn(out, F.lit(alpha) * (F.col("_local") + carry))
                  .drop("_k", "_chunk", "_m", "_local"))
+
+
+# Length in seconds of the time blocks used by the block-parallel smoothing.
+SMOOTH_BLOCK_S = 300
+
+
+def exponential_smooth_blocked(df: DataFrame, key: Sequence[str], order: str,
+                               value: str = "pct", alpha: float = 0.15, out: str = "smoothed",
+                               block_s: float = SMOOTH_BLOCK_S) -> DataFrame:
+    """:func:`exponential_smooth` without a window spanning a whole series.
+
+    ``order`` must be a timestamp.  Rows are cut into (key, time block)
+    partitions; each block's partition also receives, as a halo, the rows of
+    the earlier blocks that hold its C preceding rows (C from ``alpha``, as in
+    :func:`exponential_smooth`).  Smoothing each partition from 0 then gives
+    every row of the block all history that still matters (older rows weigh
+    less than 1e-17), and no partition holds more than a block plus C rows.
+    Which blocks feed which is decided on a per-block count table.
+    """
+    c = chunk_length(alpha)
+    block = F.floor(F.unix_micros(order) / F.lit(int(block_s * 1_000_000))).cast("long")
+    rows = df.withColumn("_blk", block)
+    counts = rows.groupBy(*key, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    per_key = Window.partitionBy(*key).orderBy("_blk")
+    spans = counts.withColumn(
+        "_end", F.sum("_n").over(per_key.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("_start", F.col("_end") - F.col("_n"))
+    src = spans.select(*key, F.col("_blk").alias("_src"), F.col("_end").alias("_src_end"))
+    dst = spans.select(*key, F.col("_blk").alias("_dst"), F.col("_start").alias("_dst_start"))
+    # block _src feeds block _dst when it is _dst itself or holds one of the
+    # c rows just before _dst's first row
+    feeds = (src.join(dst, list(key))
+             .where((F.col("_src") == F.col("_dst"))
+                    | ((F.col("_src") < F.col("_dst"))
+                       & (F.col("_src_end") > F.col("_dst_start") - c)))
+             .select(*key, F.col("_src").alias("_blk"), "_dst"))
+    spread = rows.join(feeds, [*key, "_blk"])
+    smoothed = exponential_smooth(spread, [*key, "_dst"], order, value, alpha, out)
+    return smoothed.where(F.col("_blk") == F.col("_dst")).drop("_blk", "_dst")

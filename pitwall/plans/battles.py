@@ -5,8 +5,9 @@ ordered pair of cars and hero sample at once: raw readings are prepared,
 each hero sample is aligned with every rival on the same lap by distance,
 scored with the fixed heuristic, explained, and smoothed per pair in time.
 
-Shuffles: preparation (one on car), the live alignment (one on rival and
-lap) and the smoothing (one on the pair).  The pair list is a few rows per
+Shuffles: preparation (on car and time block), the live alignment (on rival
+and lap) and the smoothing (on pair and time block, each block with the
+few preceding rows it needs).  The pair list is a few rows per
 session and joins by broadcast once adaptive execution has measured it.
 """
 
@@ -20,7 +21,7 @@ from pitwall.functions.scoring import DEFAULT_PARAMS, OvertakeParams, probabilit
 from pitwall.operators.align import (align_all_laps, align_ghost, align_live, explain_scores,
                                      score_metrics)
 from pitwall.operators.laps import fastest_laps, lap_times, valid_laps, vehicle_pairs
-from pitwall.operators.smoothing import exponential_smooth
+from pitwall.operators.smoothing import exponential_smooth_blocked
 from pitwall.plans.preparation import prepare
 from pitwall.sources.tables import read_raw_readings
 
@@ -46,7 +47,7 @@ def live_battle_scores(prepared: DataFrame, pairs: DataFrame | None = None,
         pairs = vehicle_pairs(prepared)
     aligned = align_live(prepared, pairs).withColumn("matched", F.col("rival_ts").isNotNull())
     scored = score_metrics(aligned, params)
-    smoothed = exponential_smooth(scored, PAIR_KEY, "hero_ts", "pct", alpha)
+    smoothed = exponential_smooth_blocked(scored, PAIR_KEY, "hero_ts", "pct", alpha)
     return explain_scores(smoothed, params).withColumn("band",
                                                        probability_band(F.col("smoothed")))
 
@@ -60,7 +61,8 @@ def ghost_battle_scores(prepared: DataFrame, fastest: DataFrame | None = None,
     aligned = (align_ghost(prepared, fastest)
                .withColumn("matched", F.col("rival_ts").isNotNull()))
     scored = score_metrics(aligned, params)
-    smoothed = exponential_smooth(scored, ["session_id", "vehicle_id"], "ts", "pct", alpha)
+    smoothed = exponential_smooth_blocked(scored, ["session_id", "vehicle_id"], "ts", "pct",
+                                          alpha)
     return explain_scores(smoothed, params).withColumn("band",
                                                        probability_band(F.col("smoothed")))
 
