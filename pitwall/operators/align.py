@@ -7,8 +7,9 @@ key chosen to keep each task's work bounded by a car-lap or a car-session:
   samples on the same lap number;
 * all laps     -- key (session, hero, rival): the rival's distinct distances
   are replicated once per hero, so no task holds a whole session;
-* ghost        -- key (session, car): the ghost lap (one lap per session) is
-  replicated once per car of the session.
+* ghost        -- key (session, car, lap): the ghost lap (one lap per
+  session) is replicated once per car lap of the session, so each task
+  sorts two laps' worth of rows.
 """
 
 from __future__ import annotations
@@ -77,12 +78,12 @@ def align_ghost(prepared: DataFrame, fastest: DataFrame) -> DataFrame:
     rows = ghost_rows(prepared, fastest)
     runs = candidate_runs(rows.withColumnRenamed("vehicle_id", "ghost_car"), ["session_id"],
                           payload=PAYLOAD)
-    cars = prepared.select("session_id", "vehicle_id").distinct()
-    per_car = runs.join(cars, "session_id")
+    car_laps = prepared.select("session_id", "vehicle_id", "lap").distinct()
+    per_lap = runs.join(car_laps, "session_id")
     probes = (hero_samples(prepared, "vehicle_id", "ts")
               .join(fastest.select("session_id", F.col("vehicle_id").alias("ghost_vehicle_id"),
                                    F.col("lap").alias("ghost_lap")), "session_id"))
-    matched = match_nearest(probes, per_car, ["session_id", "vehicle_id"], probe_dist="d")
+    matched = match_nearest(probes, per_lap, ["session_id", "vehicle_id", "lap"], probe_dist="d")
     return unpack_match(matched)
 
 
