@@ -77,13 +77,27 @@ def compare_sectors_live(prepared: DataFrame, n: int = N_SECTORS) -> DataFrame:
                     "hero_s", "rival_s", (F.col("hero_s") - F.col("rival_s")).alias("delta_s")))
 
 
+# Hero laps of one session are spread over this many join buckets, each
+# receiving one copy of the session's ghost lap.
+GHOST_SALT_BUCKETS = 16
+
+
 def ghost_sector_comparison(prepared: DataFrame, ghost_rows: DataFrame,
-                            n: int = N_SECTORS) -> DataFrame:
-    """Every car lap against its session's fastest lap, under the car lap's bounds."""
-    bounds = lap_lengths(prepared, n)
+                            n: int = N_SECTORS, buckets: int = GHOST_SALT_BUCKETS) -> DataFrame:
+    """Every car lap against its session's fastest lap, under the car lap's bounds.
+
+    The ghost lap must meet every lap of its session.  Joining on the session
+    alone would put a whole session's laps in one task, so the hero laps are
+    salted into ``buckets`` buckets and the (one-lap) ghost is copied into
+    each bucket: the session's work spreads over ``buckets`` tasks for the
+    price of ``buckets`` copies of one lap.
+    """
+    salt = F.pmod(F.hash("vehicle_id", "lap"), F.lit(buckets))
+    bounds = lap_lengths(prepared, n).withColumn("_salt", salt)
     hero = sector_times(prepared, n).select(*LAP_KEY, "sector", F.col("time_s").alias("hero_s"))
-    ghost = ghost_rows.select("session_id", "ghost_vehicle_id", "ghost_lap", "ts", "dist")
-    ghost_t = timed_with_bounds(ghost, bounds, ["session_id"],
+    ghost = (ghost_rows.select("session_id", "ghost_vehicle_id", "ghost_lap", "ts", "dist")
+             .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))))
+    ghost_t = timed_with_bounds(ghost, bounds, ["session_id", "_salt"],
                                 [*LAP_KEY, "ghost_vehicle_id", "ghost_lap"], "ghost_s", n)
     joined = hero.join(ghost_t, [*LAP_KEY, "sector"])
     return (joined.withColumn("delta_s", F.col("hero_s") - F.col("ghost_s"))
