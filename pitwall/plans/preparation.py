@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.config import fresh_table_dir
 from pitwall.operators.channels import CHANNELS, pivot_channels, select_channels, speed_sources
 from pitwall.operators.fill import fill_and_number_laps
 from pitwall.operators.readings import quarantined_readings, valid_readings
@@ -43,8 +44,21 @@ def read_telemetry_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Readings that cannot be used, with the reason."""
-    return quarantined_readings(read_raw_readings(spark, root))
+    """Readings that cannot be used, with the reason.
+
+    Writes the quarantine table beside a table of the valid readings (one
+    pass over the raw input each) and returns the quarantine as stored.
+    """
+    out = split_readings_to(spark, root, fresh_table_dir(spark, "ingest"))
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def split_readings_to(spark: SparkSession, root: str, out_dir: str) -> str:
+    """Write ``valid`` and ``quarantine`` reading tables under ``out_dir``."""
+    raw = read_raw_readings(spark, root)
+    valid_readings(raw).write.partitionBy("session_id").parquet(f"{out_dir}/valid")
+    quarantined_readings(raw).write.parquet(f"{out_dir}/quarantine")
+    return out_dir
 
 
 def channel_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -79,6 +93,14 @@ def prepared_telemetry(spark: SparkSession, root: str) -> DataFrame:
     return prepare(read_raw_readings(spark, root))
 
 
+def prepare_telemetry_job(spark: SparkSession, root: str) -> DataFrame:
+    """Preparation as run on an upload: the unusable readings are written to a
+    quarantine table first, then the prepared rows are returned."""
+    quarantined_readings(read_raw_readings(spark, root)).write.parquet(
+        fresh_table_dir(spark, "quarantine"))
+    return prepared_telemetry(spark, root)
+
+
 def lap_numbers(spark: SparkSession, root: str) -> DataFrame:
     """Every prepared sample's key and lap number."""
     return prepared_telemetry(spark, root).select("session_id", "vehicle_id", "ts", "lap")

@@ -25,6 +25,18 @@ def read_csv_tolerant(spark: SparkSession, root: str) -> DataFrame:
     return csv_records(_parsed(spark, root))
 
 
+def read_csv_tolerant_job(spark: SparkSession, root: str) -> DataFrame:
+    """Parse every CSV; write per-file counts (records, skipped over-long
+    lines) beside the records and return the records."""
+    out = fresh_table_dir(spark, "csv_records")
+    parsed = _parsed(spark, root).persist()
+    parsed.select("path", "encoding", F.size("records").cast("long").alias("records"),
+                  "skipped_lines").write.parquet(f"{out}/files")
+    csv_records(parsed).write.parquet(f"{out}/records")
+    parsed.unpersist()
+    return spark.read.parquet(f"{out}/records")
+
+
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
     """The first five data rows of each CSV."""
     return read_csv_tolerant(spark, root).where(F.col("record_no") <= 5).select(

@@ -38,3 +38,19 @@ def test_refresh_writes_every_table(spark, small_root):
         assert os.path.isdir(os.path.join(warehouse, name))
     again = m.refresh_sessions(spark, small_root, warehouse).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, summary))
+
+
+def test_side_tables(spark, small_root):
+    from tests.compare import assert_matches, duck
+    from pitwall.plans import laps_jobs, profiling, reference_sql as ref
+    from pitwall.plans.preparation import prepare_telemetry_job, quarantine_bad_readings
+    con = duck(small_root)
+    assert_matches(quarantine_bad_readings(spark, small_root), con, ref.QUARANTINE_BAD_READINGS,
+                   ["ingest_seq"])
+    assert_matches(laps_jobs.ghost_lap_table(spark, small_root), con,
+                   ref.FASTEST_LAP_PER_SESSION, ["session_id"])
+    assert_matches(prepare_telemetry_job(spark, small_root), con, ref.PREPARE_TELEMETRY,
+                   ["session_id", "vehicle_id", "ts"])
+    a = profiling.read_csv_tolerant_job(spark, small_root)
+    b = profiling.read_csv_tolerant(spark, small_root)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
