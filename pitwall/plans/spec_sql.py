@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs compute.
+"""Specification SQL (DuckDB dialect) stating what the jobs compute.
 
 Each constant is a standalone query over the stored tables registered as
 views under their table names.  The test suite runs them in DuckDB on small

@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark DataFrame with a DuckDB reference query."""
+"""Helpers that compare a Spark DataFrame with a DuckDB specification query."""
 
 from __future__ import annotations
 

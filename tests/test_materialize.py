@@ -42,14 +42,14 @@ def test_refresh_writes_every_table(spark, small_root):
 
 def test_side_tables(spark, small_root):
     from tests.compare import assert_matches, duck
-    from pitwall.plans import laps_jobs, profiling, reference_sql as ref
+    from pitwall.plans import laps_jobs, profiling, spec_sql as spec
     from pitwall.plans.preparation import prepare_telemetry_job, quarantine_bad_readings
     con = duck(small_root)
-    assert_matches(quarantine_bad_readings(spark, small_root), con, ref.QUARANTINE_BAD_READINGS,
+    assert_matches(quarantine_bad_readings(spark, small_root), con, spec.QUARANTINE_BAD_READINGS,
                    ["ingest_seq"])
     assert_matches(laps_jobs.ghost_lap_table(spark, small_root), con,
-                   ref.FASTEST_LAP_PER_SESSION, ["session_id"])
-    assert_matches(prepare_telemetry_job(spark, small_root), con, ref.PREPARE_TELEMETRY,
+                   spec.FASTEST_LAP_PER_SESSION, ["session_id"])
+    assert_matches(prepare_telemetry_job(spark, small_root), con, spec.PREPARE_TELEMETRY,
                    ["session_id", "vehicle_id", "ts"])
     a = profiling.read_csv_tolerant_job(spark, small_root)
     b = profiling.read_csv_tolerant(spark, small_root)

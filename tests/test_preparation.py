@@ -1,28 +1,28 @@
 import pytest
 
 from pitwall.plans import preparation as prep
-from pitwall.plans import reference_sql as ref
+from pitwall.plans import spec_sql as spec
 from tests.compare import assert_matches, duck
 
 CASES = [
-    (prep.read_telemetry_readings, ref.READ_TELEMETRY_READINGS, ["ingest_seq"]),
-    (prep.quarantine_bad_readings, ref.QUARANTINE_BAD_READINGS, ["ingest_seq"]),
-    (prep.channel_readings, ref.SELECT_CHANNELS, ["ingest_seq"]),
-    (prep.normalize_speed_alias, ref.NORMALIZE_SPEED_ALIAS, ["session_id"]),
-    (prep.pivoted_samples, ref.PIVOT_CHANNELS, ["session_id", "vehicle_id", "ts"]),
-    (prep.filled_samples, ref.FORWARD_FILL_CHANNELS, ["session_id", "vehicle_id", "ts"]),
-    (prep.distance_deltas, ref.DISTANCE_DELTA, ["session_id", "vehicle_id", "ts"]),
-    (prep.prepared_telemetry, ref.PREPARE_TELEMETRY, ["session_id", "vehicle_id", "ts"]),
-    (prep.lap_numbers, ref.NUMBER_LAPS, ["session_id", "vehicle_id", "ts"]),
+    (prep.read_telemetry_readings, spec.READ_TELEMETRY_READINGS, ["ingest_seq"]),
+    (prep.quarantine_bad_readings, spec.QUARANTINE_BAD_READINGS, ["ingest_seq"]),
+    (prep.channel_readings, spec.SELECT_CHANNELS, ["ingest_seq"]),
+    (prep.normalize_speed_alias, spec.NORMALIZE_SPEED_ALIAS, ["session_id"]),
+    (prep.pivoted_samples, spec.PIVOT_CHANNELS, ["session_id", "vehicle_id", "ts"]),
+    (prep.filled_samples, spec.FORWARD_FILL_CHANNELS, ["session_id", "vehicle_id", "ts"]),
+    (prep.distance_deltas, spec.DISTANCE_DELTA, ["session_id", "vehicle_id", "ts"]),
+    (prep.prepared_telemetry, spec.PREPARE_TELEMETRY, ["session_id", "vehicle_id", "ts"]),
+    (prep.lap_numbers, spec.NUMBER_LAPS, ["session_id", "vehicle_id", "ts"]),
 ]
 
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small_root, job, sql, key):
+def test_matches_spec_sql(spark, small_root, job, sql, key):
     n = assert_matches(job(spark, small_root), duck(small_root), sql, key)
     assert n > 0
 
 
 @pytest.mark.parametrize("job,sql,key", CASES[-2:], ids=["prepared_odd", "laps_odd"])
-def test_matches_reference_sql_on_odd_rows(spark, odd_root, job, sql, key):
+def test_matches_spec_sql_on_odd_rows(spark, odd_root, job, sql, key):
     assert_matches(job(spark, odd_root), duck(odd_root), sql, key)
