@@ -7,20 +7,19 @@ key chosen to keep each task's work bounded by a car-lap or a car-session:
   samples on the same lap number;
 * all laps     -- key (session, hero, rival, distance bin): each bin gets
   the rival's candidates in it plus its nearest ones below and above;
-* ghost        -- key (session, car, lap): the ghost lap (one lap per
-  session) is replicated once per car lap of the session, so each task
-  sorts two laps' worth of rows.
+* ghost        -- key (session, car, distance bin), as for all laps, with
+  the session's ghost lap as the candidates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.scoring import (DEFAULT_PARAMS, METRIC_COLUMNS, MISSING_DATA, OvertakeParams,
                                        feedback, overtake_metrics, reasons)
 from pitwall.operators.channels import CHANNELS
-from pitwall.operators.nearest import candidate_runs, match_nearest
+from pitwall.operators.nearest import candidate_runs, match_nearest, match_nearest_binned
 
 PAYLOAD = [c for c in CHANNELS if c != "dist"] + ["lap"]
 
@@ -61,43 +60,15 @@ ALL_LAPS_BIN_M = 50.0
 def align_all_laps(prepared: DataFrame, pairs: DataFrame, bin_m: float = ALL_LAPS_BIN_M) -> DataFrame:
     """Each hero sample against each rival's nearest sample over all its laps.
 
-    The search is split by distance bin: a partition (session, hero, rival,
-    bin) holds the hero's samples in the bin and the rival's candidates in
-    the same bin, plus the rival's nearest candidate below the bin and above
-    it.  The nearest candidate of any position in the bin is among these,
-    so the result is exact while no partition holds a whole car-session.
-    The below/above neighbours come from windows over a small per-bin table.
+    Split by distance bin (see :func:`match_nearest_binned`): a partition
+    holds one hero's samples in one bin against one rival's candidates there
+    and the rival's nearest ones just outside, never a whole car-session.
     """
-    rows = prepared.where(F.col("dist").isNotNull()).withColumnRenamed("vehicle_id", "rival_id")
-    w = Window.partitionBy("session_id", "rival_id", "dist").orderBy("ts")
-    fields = [F.col("dist"), F.col("ts"), *[F.col(p) for p in PAYLOAD]]
-    cands = (rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-             .select("session_id", "rival_id", F.floor(F.col("dist") / bin_m).alias("_bin"),
-                     F.struct(*fields).alias("cand")))
-    probes = (hero_samples(prepared).join(pairs, ["session_id", "hero_id"])
-              .withColumn("_bin", F.floor(F.col("d") / bin_m)))
-    per_bin = cands.groupBy("session_id", "rival_id", "_bin").agg(
-        F.min("cand").alias("_lo"), F.max("cand").alias("_hi"))
-    asked = probes.where(F.col("d").isNotNull()).select("session_id", "rival_id", "_bin").distinct()
-    both = (per_bin.withColumn("_kind", F.lit(0))
-            .unionByName(asked.withColumn("_kind", F.lit(1)), allowMissingColumns=True))
-    up = Window.partitionBy("session_id", "rival_id").orderBy(F.col("_bin"), F.col("_kind").desc())
-    down = Window.partitionBy("session_id", "rival_id").orderBy(F.col("_bin").desc(),
-                                                                F.col("_kind").desc())
-    prior = Window.unboundedPreceding
-    edges = (both.withColumn("_below", F.last("_hi", ignorenulls=True).over(up.rowsBetween(prior, -1)))
-             .withColumn("_above", F.last("_lo", ignorenulls=True).over(down.rowsBetween(prior, -1)))
-             .where(F.col("_kind") == 1)
-             .select("session_id", "rival_id", "_bin",
-                     F.explode(F.array_compact(F.array("_below", "_above"))).alias("cand")))
-    per_rival_bin = cands.unionByName(edges)
-    heroes = probes.where(F.col("d").isNotNull()).select(
-        "session_id", "hero_id", "rival_id", "_bin").distinct()
-    key = ["session_id", "hero_id", "rival_id", "_bin"]
-    per_hero = per_rival_bin.join(heroes, ["session_id", "rival_id", "_bin"])
-    runs = candidate_runs(per_hero.select(*key, "cand.*"), key, payload=PAYLOAD)
-    matched = match_nearest(probes, runs, key, probe_dist="d")
-    return unpack_match(matched).drop("_bin")
+    rivals = prepared.withColumnRenamed("vehicle_id", "rival_id")
+    probes = hero_samples(prepared).join(pairs, ["session_id", "hero_id"])
+    matched = match_nearest_binned(probes, rivals, ["session_id", "rival_id"], ["hero_id"],
+                                   bin_m, PAYLOAD)
+    return unpack_match(matched)
 
 
 def ghost_rows(prepared: DataFrame, fastest: DataFrame) -> DataFrame:
@@ -110,17 +81,19 @@ def ghost_rows(prepared: DataFrame, fastest: DataFrame) -> DataFrame:
     ).drop(ghosts.session_id)
 
 
-def align_ghost(prepared: DataFrame, fastest: DataFrame) -> DataFrame:
-    """Every car sample against the nearest sample of its session's fastest lap."""
-    rows = ghost_rows(prepared, fastest)
-    runs = candidate_runs(rows.withColumnRenamed("vehicle_id", "ghost_car"), ["session_id"],
-                          payload=PAYLOAD)
-    car_laps = prepared.select("session_id", "vehicle_id", "lap").distinct()
-    per_lap = runs.join(car_laps, "session_id")
-    probes = (hero_samples(prepared, "vehicle_id", "ts")
-              .join(fastest.select("session_id", F.col("vehicle_id").alias("ghost_vehicle_id"),
-                                   F.col("lap").alias("ghost_lap")), "session_id"))
-    matched = match_nearest(probes, per_lap, ["session_id", "vehicle_id", "lap"], probe_dist="d")
+def align_ghost(prepared: DataFrame, fastest: DataFrame, bin_m: float = ALL_LAPS_BIN_M) -> DataFrame:
+    """Every car sample against the nearest sample of its session's fastest lap.
+
+    Split by car and distance bin: each partition holds one car's samples in
+    one bin and the ghost lap's samples there plus its nearest ones just
+    outside.
+    """
+    ghosts = fastest.select("session_id", F.col("vehicle_id").alias("ghost_vehicle_id"),
+                            F.col("lap").alias("ghost_lap"))
+    rows = ghost_rows(prepared, fastest).drop("ghost_vehicle_id", "ghost_lap")
+    probes = hero_samples(prepared, "vehicle_id", "ts").join(ghosts, "session_id")
+    matched = match_nearest_binned(probes, rows.drop("vehicle_id"), ["session_id"],
+                                   ["vehicle_id"], bin_m, PAYLOAD)
     return unpack_match(matched)
 
 
