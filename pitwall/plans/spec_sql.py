@@ -600,3 +600,26 @@ SESSION_IDEAL_LAP = f"""WITH {SECTORS_CTE},
 SELECT p.session_id, sector1_s, sector2_s, sector3_s, sector1_s + sector2_s + sector3_s AS ideal_s,
        f.fastest_s, f.fastest_s - (sector1_s + sector2_s + sector3_s) AS ideal_gap_s
 FROM per p LEFT JOIN fastest_s f USING (session_id) WHERE n = 3"""
+
+MATERIALIZE_PREPARED_TELEMETRY = f"""WITH {PREPARED_CTE}
+SELECT p.session_id, s.circuit_id, p.vehicle_id, p.ts, p.lap, p.speed, p.accx, p.accy,
+       p.throttle, p.brake_f, p.brake_r, p.steering, p.dist, p.lat, p.lon
+FROM prepared p LEFT JOIN race_sessions s USING (session_id)"""
+
+MATERIALIZE_BATTLE_SCORES = f"""WITH RECURSIVE {LIVE_SMOOTHED_CTE}
+SELECT session_id, hero_id, hero_ts, rival_id,
+       CASE WHEN matched THEN probability END AS probability, matched AND decision AS decision,
+       pct, smoothed, {_BAND} AS band
+FROM smoothed"""
+
+STREAM_BAD_READINGS = f"""
+WITH classified AS ({CLASSIFIED_READINGS})
+SELECT ingest_seq, session_id, vehicle_id, timestamp, telemetry_name, telemetry_value,
+       received_at,
+       CASE WHEN vehicle_id IS NULL THEN 'missing_vehicle'
+            WHEN timestamp IS NULL OR t = '' THEN 'missing_timestamp'
+            WHEN ts IS NULL THEN 'bad_timestamp'
+            ELSE 'late' END AS reason
+FROM classified
+WHERE vehicle_id IS NULL OR ts IS NULL
+   OR (epoch_us(received_at) - epoch_us(ts)) / 1e6 > 120"""

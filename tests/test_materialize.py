@@ -54,3 +54,13 @@ def test_side_tables(spark, small_root):
     a = profiling.read_csv_tolerant_job(spark, small_root)
     b = profiling.read_csv_tolerant(spark, small_root)
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_tables_match_spec(spark, small_root):
+    from pitwall.plans import spec_sql as spec
+    from tests.compare import assert_matches, duck
+    con = duck(small_root)
+    assert_matches(m.materialize_prepared_telemetry(spark, small_root), con,
+                   spec.MATERIALIZE_PREPARED_TELEMETRY, ["session_id", "vehicle_id", "ts"])
+    assert_matches(m.materialize_battle_scores(spark, small_root), con,
+                   spec.MATERIALIZE_BATTLE_SCORES, ["session_id", "hero_id", "hero_ts", "rival_id"])
