@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitwall.config import materialize, table_path
 
@@ -37,3 +39,26 @@ def map_slices(function: Callable[[pa.RecordBatch], pa.RecordBatch],
             for start in range(0, batch.num_rows, rows):
                 yield function(batch.slice(start, rows))
     return run
+
+
+def add_from_text(documents: DataFrame, added: str, task: Callable[[], Callable[[list[str | None]], list]],
+                  rows: int = 500, text: str = "text") -> DataFrame:
+    """``documents`` with the columns that the DDL ``added`` names, computed from whole texts.
+
+    ``task`` is called once in each task and returns a function from a list of
+    texts to one Arrow array for each new column.  A column of ``documents``
+    with a new column's name is replaced.
+    """
+    fields = T.StructType.fromDDL(added).fields
+    names = [field.name for field in fields]
+    row = documents.select(F.struct(*(c for c in documents.columns if c not in names)).alias("row"))
+
+    def run(batches):
+        compute = task()
+
+        def extend(batch):
+            texts = pc.struct_field(batch.column(0), text).to_pylist()
+            return pa.RecordBatch.from_arrays([batch.column(0), *compute(texts)], ["row", *names])
+        return map_slices(extend, rows)(batches)
+
+    return row.mapInArrow(run, T.StructType([row.schema["row"], *fields])).select("row.*", *names)

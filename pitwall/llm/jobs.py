@@ -1,13 +1,33 @@
-"""The operators applied to whole tables: each job takes (spark, root) and returns its result."""
+"""The operators applied to whole tables: each job takes (spark, root) and returns its result.
+
+Jobs that need a tokenizer's file take the folder that holds it, by default
+the one named by the environment variable ``TOKENIZER_DIR``.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitwall.llm import mixing, simhash
+from pitwall.llm import mixing, sentencepiece, simhash, token_counts, toxicity, warc
 from pitwall.llm.common import read_table
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def encoded_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document, their number, and the text decoded from them."""
+    model = tokenizer_file("piece_bpe_32k.model", tokenizers)
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    tokens = sentencepiece.encode_texts(documents, model).drop("text")
+    return sentencepiece.decode_texts(tokens, model).select(
+        "doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "decoded")
+
+
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """What a mix of all documents at the standard source weights takes of each one."""
     return mixing.mixing_report(read_table(spark, root, "documents"))
@@ -16,3 +36,19 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return simhash.near_duplicates(read_table(spark, root, "documents"))
+
+
+def document_token_counts(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Byte-level BPE tokens of every document, and whether they exceed a 512-token window."""
+    return token_counts.count_tokens(read_table(spark, root, "documents"),
+                                     tokenizer_file("byte_bpe_50k.json", tokenizers))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The records of all pages, written to web archives and read back."""
+    return warc.archived_pages(read_table(spark, root, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score, decision and evidence for every document."""
+    return toxicity.score_toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
