@@ -11,9 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import mixing, sentencepiece, simhash, token_counts, toxicity, warc
+from pitwall.llm import (html_text, mixing, nearest_codes, nearest_vectors, recurrent_lm, sentencepiece, simhash,
+                         token_counts, toxicity, warc)
 from pitwall.llm.common import read_table
 
+#: The rows whose neighbours the search jobs look for.
+QUERIES = "vec_id % 20 = 0"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -28,6 +32,11 @@ def encoded_documents(spark: SparkSession, root: str, tokenizers: str | None = N
         "doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "decoded")
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every web page."""
+    return html_text.main_text(read_table(spark, root, "pages"))
+
+
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """What a mix of all documents at the standard source weights takes of each one."""
     return mixing.mixing_report(read_table(spark, root, "documents"))
@@ -44,6 +53,21 @@ def document_token_counts(spark: SparkSession, root: str, tokenizers: str | None
                                      tokenizer_file("byte_bpe_50k.json", tokenizers))
 
 
+def nearest_vectors_found(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings found for every twentieth one, by inner product."""
+    return nearest_vectors.nearest_vectors(read_table(spark, root, "embeddings"), QUERIES)
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under the recurrent language model and by word frequency."""
+    return recurrent_lm.score_documents(read_table(spark, root, "documents"))
+
+
+def nearest_codes_found(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest sign codes of embeddings for every twentieth one, exactly, by Hamming distance."""
+    return nearest_codes.nearest_codes(nearest_codes.sign_codes(read_table(spark, root, "embeddings")), QUERIES)
+
+
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """The records of all pages, written to web archives and read back."""
     return warc.archived_pages(read_table(spark, root, "pages"))

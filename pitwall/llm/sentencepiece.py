@@ -21,6 +21,7 @@ remembers it.
 from __future__ import annotations
 
 import re
+from array import array
 from itertools import pairwise
 
 import numpy as np
@@ -34,14 +35,33 @@ _NORMAL, _UNKNOWN, _UNIGRAM = 1, 2, 1
 _GAP = re.compile(f"(?<=[^{MARK}]){MARK}")
 
 
+class Words(dict):
+    """Encoded words, each composed with the transducer when it is first met; bounded in size."""
+
+    def __init__(self, transducer: Transducer) -> None:
+        super().__init__()
+        self.transducer = transducer
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.transducer.word(word)
+        if len(self) >= self.transducer.cache_size:
+            self.clear()
+        self[word] = found
+        return found
+
+    def __reduce__(self):
+        return Words, (self.transducer,)
+
+
 class Transducer:
     """A compiled model.  ``pieces`` are (text, score, kind) in id order, as in a model file."""
 
     def __init__(self, pieces: list[tuple[str, float, int]], unigram: bool = False,
-                 dummy_prefix: bool = True, squeeze_spaces: bool = False, cache_size: int = 400_000) -> None:
+                 dummy_prefix: bool = True, squeeze_spaces: bool = False, cache_size: int = 600_000) -> None:
         self.unigram, self.dummy_prefix, self.squeeze_spaces = unigram, dummy_prefix, squeeze_spaces
         self.arcs = {text: i for i, (text, _, kind) in enumerate(pieces) if kind == _NORMAL}
         self.scores = [score for _, score, _ in pieces]
+        self.rank = {text: -self.scores[i] for text, i in self.arcs.items()}
         self.unknown_score = min(self.scores, default=0.0) - 10.0
         self.longest = max(map(len, self.arcs), default=1)
         self.bytes = {int(text[3:5], 16): i for i, (text, _, kind) in enumerate(pieces) if kind == 6}
@@ -53,7 +73,7 @@ class Transducer:
         #: Adjacent characters inside any piece; no path crosses between two others.
         self.inside = {a + b for text in self.arcs for a, b in pairwise(text)}
         self.beside: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, bytes] = {}
+        self.words = Words(self)
         self.cache_size = cache_size
 
     def normalise(self, text: str) -> str:
@@ -64,14 +84,16 @@ class Transducer:
 
     def merged(self, text: str) -> list[str]:
         """Greedy merges on a short text: the best-scored pair first, the leftmost of equals."""
-        parts = list(text)
-        while len(parts) > 1:
-            best = min(((-self.scores[self.arcs[a + b]], i) for i, (a, b) in enumerate(pairwise(parts))
-                        if a + b in self.arcs), default=None)
+        parts, rank = list(text), self.rank
+        while True:
+            best, place = None, 0
+            for i in range(len(parts) - 1):
+                new = rank.get(parts[i] + parts[i + 1])
+                if new is not None and (best is None or new < best):
+                    best, place = new, i
             if best is None:
-                break
-            parts[best[1]:best[1] + 2] = [parts[best[1]] + parts[best[1] + 1]]
-        return parts
+                return parts
+            parts[place:place + 2] = [parts[place] + parts[place + 1]]
 
     def can_follow(self, before: str, piece: str) -> bool:
         """Whether greedy merges leave ``before`` and ``piece`` side by side ("": the start)."""
@@ -84,28 +106,44 @@ class Transducer:
 
     def shortest_path(self, text: str) -> list[str]:
         """The pieces, and single characters outside all pieces, on the best path through ``text``."""
-        ends: list[tuple[float, int, str] | None] = [(0.0, 0, "")]
-        arcs = self.arcs
+        return self._cheapest_path(text) if self.unigram else self._finite_path(text)
+
+    def _finite_path(self, text: str) -> list[str]:
+        """The only path of finite weight, searched depth first by the longest arc.
+
+        Just one finite path leads to any position, so none is visited twice.
+        """
+        arcs, beside, path, before, at, end = self.arcs, self.beside, [], "", 0, len(text)
+        size = min(self.longest, end)
+        while at < end:
+            while size:
+                piece = text[at:at + size]
+                if size == 1 or piece in arcs:
+                    fits = beside.get((before, piece))
+                    if self.can_follow(before, piece) if fits is None else fits:
+                        break
+                size -= 1
+            if size:
+                path.append(piece)
+                at += size
+                size, before = min(self.longest, end - at), piece
+            else:
+                size = len(path.pop())
+                at -= size
+                size, before = size - 1, path[-1] if path else ""
+        return path
+
+    def _cheapest_path(self, text: str) -> list[str]:
+        ends: list[tuple[float, str]] = [(0.0, "")]
         for end in range(1, len(text) + 1):
-            best = None
-            for start in range(max(0, end - self.longest), end):
-                piece = text[start:end]
-                if piece not in arcs and end - start > 1:
-                    continue
-                weight, _, before = ends[start]
-                if self.unigram:
-                    weight -= self.scores[arcs[piece]] if piece in arcs else self.unknown_score
-                    if best is None or weight < best[0]:
-                        best = weight, start, piece
-                elif self.can_follow(before, piece):
-                    best = weight, start, piece
-                    break
-            ends.append(best)
+            pieces = (text[start:end] for start in range(max(0, end - self.longest), end))
+            ends.append(min((ends[end - len(piece)][0] - self.scores[self.arcs[piece]], piece)
+                            if piece in self.arcs else (ends[end - 1][0] - self.unknown_score, piece)
+                            for piece in pieces if piece in self.arcs or len(piece) == 1))
         path, at = [], len(text)
         while at:
-            _, start, piece = ends[at]
-            path.append(piece)
-            at = start
+            path.append(ends[at][1])
+            at -= len(path[-1])
         return path[::-1]
 
     def ids(self, text: str) -> list[int]:
@@ -122,28 +160,21 @@ class Transducer:
 
     def word(self, word: str) -> bytes:
         """The ids of a word (its mark left out) as 32-bit integers."""
-        if (known := self.words.get(word)) is not None:
-            return known
         core = word.rstrip(".,;:!?")
         if core and core != word and core[-1] + word[len(core)] not in self.inside:
-            known = self.word(core) + np.array(self.ids(word[len(core):]), np.int32).tobytes()
-        else:
-            known = np.array(self.ids(MARK + word), np.int32).tobytes()
-        if len(self.words) >= self.cache_size:
-            self.words.clear()
-        self.words[word] = known
-        return known
+            return self.words[core] + array("i", self.ids(word[len(core):])).tobytes()
+        return array("i", self.ids(MARK + word)).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of any text as 32-bit integers."""
         text = self.normalise(text)
         if not (self.by_word and text.startswith(MARK)):
-            return np.array(self.ids(text), np.int32).tobytes()
+            return array("i", self.ids(text)).tobytes()
         words = text[1:].split(MARK) if MARK * 2 not in text else _GAP.split(text[1:])
         if text.startswith(MARK * 2):  # leading marks belong to the first word
             first, *words = _GAP.split(text)
-            return np.array(self.ids(first), np.int32).tobytes() + b"".join(map(self.word, words))
-        return b"".join(map(self.word, words))
+            return array("i", self.ids(first)).tobytes() + b"".join(map(self.words.__getitem__, words))
+        return b"".join(map(self.words.__getitem__, words))
 
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids; bytes that form no character become replacement marks."""
@@ -151,8 +182,8 @@ class Transducer:
         return text[1:] if self.dummy_prefix and text.startswith(" ") else text
 
 
-def compile_model(path: str) -> dict:
-    """What ``Transducer`` takes, read from a SentencePiece model file."""
+def compile_model(path: str) -> Transducer:
+    """The transducer of a SentencePiece model file."""
     from sentencepiece import sentencepiece_model_pb2
     model = sentencepiece_model_pb2.ModelProto()
     with open(path, "rb") as file:
@@ -160,17 +191,18 @@ def compile_model(path: str) -> dict:
     rules = model.normalizer_spec
     if rules.precompiled_charsmap:
         raise ValueError(f"{path}: only identity normalisation is supported")
-    return {"pieces": [(p.piece, p.score, p.type) for p in model.pieces],
-            "unigram": model.trainer_spec.model_type == _UNIGRAM,
-            "dummy_prefix": rules.add_dummy_prefix, "squeeze_spaces": rules.remove_extra_whitespaces}
+    return Transducer([(p.piece, p.score, p.type) for p in model.pieces],
+                      unigram=model.trainer_spec.model_type == _UNIGRAM,
+                      dummy_prefix=rules.add_dummy_prefix, squeeze_spaces=rules.remove_extra_whitespaces)
 
 
 def encode_texts(documents: DataFrame, model_path: str) -> DataFrame:
     """``documents`` with ``token_ids``, the ids of the whole text; a null or empty text has none."""
-    model = documents.sparkSession.sparkContext.broadcast(compile_model(model_path))
+    # A worker process keeps the broadcast object, and with it the words it knows, between tasks.
+    shared = documents.sparkSession.sparkContext.broadcast(compile_model(model_path))
 
     def task():
-        transducer = Transducer(**model.value)
+        transducer = shared.value
 
         def encode(texts):
             found = [transducer.encode(text) if text else b"" for text in texts]
@@ -184,10 +216,10 @@ def encode_texts(documents: DataFrame, model_path: str) -> DataFrame:
 
 def decode_texts(tokens: DataFrame, model_path: str) -> DataFrame:
     """``tokens`` with ``decoded``, the text that ``token_ids`` stand for; null ids give empty text."""
-    model = tokens.sparkSession.sparkContext.broadcast(compile_model(model_path))
+    shared = tokens.sparkSession.sparkContext.broadcast(compile_model(model_path))
 
     def task():
-        transducer = Transducer(**model.value)
+        transducer = shared.value
         return lambda lists: [pa.array([transducer.decode(ids or []) for ids in lists], pa.string())]
 
     return add_from_text(tokens, "decoded string", task, text="token_ids")

@@ -13,7 +13,7 @@ TEXTS = ["", " ", "   ", "Hello  World!!", "a   b ", " lead", "tab\tand\nline\r\
 
 
 def test_same_ids_as_the_library():
-    ours, theirs = Transducer(**compile_model(MODEL)), library.SentencePieceProcessor(model_file=MODEL)
+    ours, theirs = compile_model(MODEL), library.SentencePieceProcessor(model_file=MODEL)
     for text in [*TEXTS, MARK + "x" + MARK]:
         ids = np.frombuffer(ours.encode(text), np.int32).tolist()
         assert ids == theirs.encode(text), text
