@@ -58,13 +58,14 @@ def within_radius(index: SegmentIndex, code: np.ndarray, radius: int) -> np.ndar
     """Every row whose code differs from ``code`` in at most ``radius`` bits."""
     segments = len(code)
     share, spare = divmod(radius, segments)
-    hit = np.zeros(len(index.codes), dtype=bool)
+    hit = np.zeros(-(-len(index.codes) // 8), dtype=np.uint8)
     # Were the first spare + 1 segments over share bits apart and the others over share - 1,
     # the codes would differ in more than radius bits.
     for segment, value in enumerate(code.tolist()):
-        for distance in range(min(8, share if segment <= spare else share - 1) + 1):
-            hit[index.probe(segment, value, distance)] = True
-    rows = np.flatnonzero(hit)
+        most = min(8, share if segment <= spare else share - 1)
+        if most >= 0:
+            hit |= index.near(segment, value, most)
+    rows = np.flatnonzero(np.unpackbits(hit, count=len(index.codes)))
     return rows[index.distances(rows, code) <= radius]
 
 

@@ -27,6 +27,7 @@ class SegmentIndex:
     def __init__(self, codes: np.ndarray) -> None:
         """``codes``: (rows, segments) bytes."""
         self.codes = codes
+        self.bitmaps: dict[tuple[int, int, int], np.ndarray] = {}
         self.order = np.argsort(codes, axis=0, kind="stable").T
         self.first = np.stack([np.searchsorted(codes[rows, i], np.arange(257))
                                for i, rows in enumerate(self.order)])
@@ -36,6 +37,16 @@ class SegmentIndex:
         order, first = self.order[segment], self.first[segment]
         return np.concatenate([order[first[v]:first[v + 1]] for v in (_AT_DISTANCE[distance] ^ value).tolist()])
 
+    def near(self, segment: int, value: int, most: int) -> np.ndarray:
+        """Bitmap of the rows whose segment differs from ``value`` in at most ``most`` bits; kept for other queries."""
+        key = segment, value, most
+        if (known := self.bitmaps.get(key)) is None:
+            hit = np.zeros(len(self.codes), dtype=bool)
+            for distance in range(most + 1):
+                hit[self.probe(segment, value, distance)] = True
+            known = self.bitmaps[key] = np.packbits(hit)
+        return known
+
     def distances(self, rows: np.ndarray, code: np.ndarray) -> np.ndarray:
         return np.bitwise_count(self.codes[rows] ^ code).sum(axis=1, dtype=np.int64)
 
