@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.config import fresh_table_dir
 from pitwall.operators import laps
-from pitwall.sources.warehouse import upsert_sessions
+from pitwall.sources.warehouse import read_sessions, upsert_sessions
 from pitwall.plans.preparation import prepare
 from pitwall.sources.tables import read_raw_readings, read_table
 
@@ -32,8 +32,9 @@ def fastest_lap_per_session(spark: SparkSession, root: str) -> DataFrame:
 def ghost_lap_table(spark: SparkSession, root: str) -> DataFrame:
     """Find the ghost laps and keep them as a session-partitioned table."""
     path = fresh_table_dir(spark, "ghost_laps")
-    upsert_sessions(fastest_lap_per_session(spark, root), path, ["vehicle_id"])
-    return spark.read.parquet(path).select("session_id", "vehicle_id", "lap", "duration_s")
+    fastest = fastest_lap_per_session(spark, root)
+    upsert_sessions(fastest, path, ["vehicle_id"])
+    return read_sessions(spark, path, fastest.schema).select("session_id", "vehicle_id", "lap", "duration_s")
 
 
 def session_leaderboard_job(spark: SparkSession, root: str) -> DataFrame:

@@ -89,8 +89,8 @@ def refresh_sessions(spark: SparkSession, root: str, warehouse: str) -> DataFram
 
     fastest = fastest_laps(valid_laps(lap_times(prepared)))
     upsert_sessions(fastest, f"{warehouse}/ghost_laps", ["vehicle_id"])
-    fastest = spark.read.parquet(f"{warehouse}/ghost_laps").join(covered, "session_id",
-                                                                 "left_semi")
+    fastest = read_sessions(spark, f"{warehouse}/ghost_laps", fastest.schema).join(
+        covered, "session_id", "left_semi")
 
     report = live_battle_scores(prepared)
     write_scores(report.select(*LIVE_REPORT_COLUMNS), f"{warehouse}/battle_scores")
