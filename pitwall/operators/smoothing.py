@@ -2,17 +2,18 @@
 
 The recurrence has no built-in window function.  Unrolled it is
 s_k = a * sum_j (1-a)^(k-j) x_j, a sum whose weights overflow a double for
-long series if written with absolute exponents.  The series is therefore cut
-into chunks of C rows (C chosen so that (1-a)^C < 1e-17):
+long series if written with absolute exponents.  A series is therefore cut
+into chunks of rows:
 
 * inside a chunk the weighted sum is a running sum with chunk-relative
-  exponents (at most (1-a)^-C ~ 1e17, safe in a double);
-* the carry from earlier chunks is the previous chunk's end value decayed by
-  (1-a)^(m+1); chunks before that contribute less than 1e-17 relative and
-  are below double precision.
-
-Every frame is a running frame (linear in the partition), and the work per
-row is constant whatever the chunk length.
+  exponents, which stay well inside a double's range;
+* each chunk is summed up by its row count and end value.  Folding these few
+  summaries in order gives what every chunk inherits from all rows before it,
+  and that carry, decayed by the row's place in its chunk, is added to each row.
+
+This is the recurrence over the whole series, whatever its length.  Rows are
+partitioned by series and block, so a long series spreads over many tasks;
+only its summaries (one per chunk) come together.
 """
 
 from __future__ import annotations
@@ -20,86 +21,69 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative weight below which earlier history no longer affects a double.
-_NEGLIGIBLE = 1e-17
+from pitwall.config import materialize
+
+# Largest ratio between two weights inside one chunk.
+_WEIGHT_SPAN = 1e50
 
 
 def chunk_length(alpha: float) -> int:
-    if not 0.0 < alpha <= 1.0:
-        raise ValueError("alpha must be in (0, 1]")
-    if alpha == 1.0:
-        return 1
-    return max(1, math.ceil(math.log(_NEGLIGIBLE) / math.log(1.0 - alpha)))
+    """Rows per chunk, so that the weights inside it span at most ``_WEIGHT_SPAN``."""
+    if not 0.0 < alpha < 1.0:
+        raise ValueError("alpha must be between 0 and 1")
+    return max(1, int(math.log(_WEIGHT_SPAN) / -math.log(1.0 - alpha)))
+
+
+def time_block(ts: str, seconds: float = 300) -> Column:
+    """Number of the time block that a timestamp column falls in."""
+    return F.floor(F.unix_micros(ts) / F.lit(int(seconds * 1_000_000))).cast("long")
 
 
 def exponential_smooth(df: DataFrame, key: Sequence[str], order: str, value: str = "pct",
-                       alpha: float = 0.15, out: str = "smoothed") -> DataFrame:
+                       alpha: float = 0.15, out: str = "smoothed",
+                       block: Column | None = None) -> DataFrame:
     """Add ``out``: the exponentially smoothed ``value`` per ``key`` in ``order``.
 
     Seeded with 0, so the first output is ``alpha * value``.  NULL values
-    enter as 0.
+    enter as 0.  ``key`` columns hold no NULL, and ``order`` no ties within a
+    series.  ``block`` must not fall as ``order`` rises; it splits a series
+    over tasks and has no effect on the result.
     """
-    if alpha == 1.0:
-        return df.withColumn(out, F.coalesce(F.col(value).cast("double"), F.lit(0.0)))
-    c = chunk_length(alpha)
-    decay = 1.0 - alpha
-    ln_decay = math.log(decay)
     x = F.coalesce(F.col(value).cast("double"), F.lit(0.0))
-    by_key = Window.partitionBy(*key).orderBy(order)
-    numbered = (df.withColumn("_k", F.row_number().over(by_key) - 1)
-                  .withColumn("_chunk", F.floor(F.col("_k") / c))
-                  .withColumn("_m", F.col("_k") - F.col("_chunk") * c))
-    by_chunk = Window.partitionBy(*key, "_chunk").orderBy(order)
-    scaled = x * F.exp(-F.col("_m") * ln_decay)
-    local = numbered.withColumn(
-        "_local", F.exp(F.col("_m") * ln_decay) * F.sum(scaled).over(
-            by_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    by_key_chunk = Window.partitionBy(*key).orderBy("_chunk", order)
-    prev_end = F.last(F.when(F.col("_m") == c - 1, F.col("_local")), ignorenulls=True).over(
-        by_key_chunk.rowsBetween(Window.unboundedPreceding, -1))
-    carry = F.when(F.col("_chunk") > 0, prev_end * F.exp((F.col("_m") + 1) * ln_decay)) \
-             .otherwise(F.lit(0.0))
-    return (local.withColumn(out, F.lit(alpha) * (F.col("_local") + carry))
-                 .drop("_k", "_chunk", "_m", "_local"))
-
-
-# Length in seconds of the time blocks used by the block-parallel smoothing.
-SMOOTH_BLOCK_S = 300
-
-
-def exponential_smooth_blocked(df: DataFrame, key: Sequence[str], order: str,
-                               value: str = "pct", alpha: float = 0.15, out: str = "smoothed",
-                               block_s: float = SMOOTH_BLOCK_S) -> DataFrame:
-    """:func:`exponential_smooth` without a window spanning a whole series.
-
-    ``order`` must be a timestamp.  Rows are cut into (key, time block)
-    partitions; each block's partition also receives, as a halo, the rows of
-    the earlier blocks that hold its C preceding rows (C from ``alpha``, as in
-    :func:`exponential_smooth`).  Smoothing each partition from 0 then gives
-    every row of the block all history that still matters (older rows weigh
-    less than 1e-17), and no partition holds more than a block plus C rows.
-    Which blocks feed which is decided on a per-block count table.
-    """
+    if alpha == 1.0:
+        return df.withColumn(out, x)
     c = chunk_length(alpha)
-    block = F.floor(F.unix_micros(order) / F.lit(int(block_s * 1_000_000))).cast("long")
-    rows = df.withColumn("_blk", block)
-    counts = rows.groupBy(*key, "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    per_key = Window.partitionBy(*key).orderBy("_blk")
-    spans = counts.withColumn(
-        "_end", F.sum("_n").over(per_key.rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn("_start", F.col("_end") - F.col("_n"))
-    src = spans.select(*key, F.col("_blk").alias("_src"), F.col("_end").alias("_src_end"))
-    dst = spans.select(*key, F.col("_blk").alias("_dst"), F.col("_start").alias("_dst_start"))
-    # block _src feeds block _dst when it is _dst itself or holds one of the
-    # c rows just before _dst's first row
-    feeds = (src.join(dst, list(key))
-             .where((F.col("_src") == F.col("_dst"))
-                    | ((F.col("_src") < F.col("_dst"))
-                       & (F.col("_src_end") > F.col("_dst_start") - c)))
-             .select(*key, F.col("_src").alias("_blk"), "_dst"))
-    spread = rows.join(feeds, [*key, "_blk"])
-    smoothed = exponential_smooth(spread, [*key, "_dst"], order, value, alpha, out)
-    return smoothed.where(F.col("_blk") == F.col("_dst")).drop("_blk", "_dst")
+    ln_decay = math.log(1.0 - alpha)
+    part = [*key, "_blk"]
+    place = F.row_number().over(Window.partitionBy(*part).orderBy(order)) - 1
+    running = Window.partitionBy(*part, "_chunk").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    # Written once: the rows feed both the summaries and the result.
+    rows = materialize(
+        df.withColumn("_blk", F.lit(0).cast("long") if block is None else block)
+        .withColumn("_m", place)
+        .withColumn("_chunk", F.floor(F.col("_m") / c))
+        .withColumn("_m", F.col("_m") - F.col("_chunk") * c)
+        .withColumn("_local", F.exp(F.col("_m") * ln_decay)
+                    * F.sum(x * F.exp(-F.col("_m") * ln_decay)).over(running)), "smoothing")
+
+    chunks = rows.groupBy(*part, "_chunk").agg(F.count(F.lit(1)).alias("n"),
+                                               F.max_by("_local", "_m").alias("end"))
+    series = chunks.groupBy(*key).agg(
+        F.sort_array(F.collect_list(F.struct("_blk", "_chunk", "n", "end"))).alias("chunks"))
+    # carries[i] is the series' value, before scaling by alpha, where chunk i starts.
+    carries = F.aggregate(
+        "chunks", F.array(F.lit(0.0)),
+        lambda seen, chunk: F.concat(seen, F.array(
+            chunk["end"] + F.element_at(seen, -1) * F.exp(chunk["n"] * ln_decay))))
+    carried = (series.withColumn("carries", carries)
+               .select(*key, F.posexplode("chunks").alias("i", "chunk"), "carries")
+               .select(*key, "chunk._blk", "chunk._chunk",
+                       F.get("carries", F.col("i")).alias("_carry")))
+    return (rows.join(carried, [*part, "_chunk"])
+            .withColumn(out, F.lit(alpha) * (F.col("_local")
+                                             + F.col("_carry") * F.exp((F.col("_m") + 1) * ln_decay)))
+            .select(*[c for c in df.columns if c != out], out))

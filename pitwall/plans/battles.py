@@ -6,9 +6,9 @@ each hero sample is aligned with every rival on the same lap by distance,
 scored with the fixed heuristic, explained, and smoothed per pair in time.
 
 Shuffles: preparation (on car and time block), the live alignment (on rival
-and lap) and the smoothing (on pair and time block, each block with the
-few preceding rows it needs).  The pair list is a few rows per
-session and joins by broadcast once adaptive execution has measured it.
+and lap) and the smoothing (on pair and time block, plus a small table of
+what each block passes on).  The pair list is a few rows per session and
+joins by broadcast once adaptive execution has measured it.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pitwall.functions.scoring import DEFAULT_PARAMS, OvertakeParams, probabilit
 from pitwall.operators.align import (align_all_laps, align_ghost, align_live, explain_scores,
                                      score_metrics)
 from pitwall.operators.laps import fastest_laps, lap_times, valid_laps, vehicle_pairs
-from pitwall.operators.smoothing import exponential_smooth_blocked
+from pitwall.operators.smoothing import exponential_smooth, time_block
 from pitwall.plans.preparation import prepare
 from pitwall.sources.tables import read_raw_readings
 
@@ -39,15 +39,21 @@ def _prepared(spark: SparkSession, root: str) -> DataFrame:
     return materialize(prepare(read_raw_readings(spark, root)))
 
 
+def live_battle_metrics(prepared: DataFrame, pairs: DataFrame | None = None,
+                        params: OvertakeParams = DEFAULT_PARAMS) -> DataFrame:
+    """Aligned and scored rows for every pair sample."""
+    if pairs is None:
+        pairs = vehicle_pairs(prepared)
+    aligned = align_live(prepared, pairs).withColumn("matched", F.col("rival_ts").isNotNull())
+    return score_metrics(aligned, params)
+
+
 def live_battle_scores(prepared: DataFrame, pairs: DataFrame | None = None,
                        alpha: float = SMOOTHING_ALPHA,
                        params: OvertakeParams = DEFAULT_PARAMS) -> DataFrame:
     """Aligned, scored, explained and smoothed rows for every pair sample."""
-    if pairs is None:
-        pairs = vehicle_pairs(prepared)
-    aligned = align_live(prepared, pairs).withColumn("matched", F.col("rival_ts").isNotNull())
-    scored = score_metrics(aligned, params)
-    smoothed = exponential_smooth_blocked(scored, PAIR_KEY, "hero_ts", "pct", alpha)
+    smoothed = exponential_smooth(live_battle_metrics(prepared, pairs, params), PAIR_KEY, "hero_ts",
+                                  "pct", alpha, block=time_block("hero_ts"))
     return explain_scores(smoothed, params).withColumn("band",
                                                        probability_band(F.col("smoothed")))
 
@@ -61,8 +67,8 @@ def ghost_battle_scores(prepared: DataFrame, fastest: DataFrame | None = None,
     aligned = (align_ghost(prepared, fastest)
                .withColumn("matched", F.col("rival_ts").isNotNull()))
     scored = score_metrics(aligned, params)
-    smoothed = exponential_smooth_blocked(scored, ["session_id", "vehicle_id"], "ts", "pct",
-                                          alpha)
+    smoothed = exponential_smooth(scored, ["session_id", "vehicle_id"], "ts", "pct", alpha,
+                                  block=time_block("ts"))
     return explain_scores(smoothed, params).withColumn("band",
                                                        probability_band(F.col("smoothed")))
 
@@ -104,15 +110,18 @@ def _live(spark: SparkSession, root: str) -> DataFrame:
 
 def overtake_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Heuristic metrics for every matched live-battle pair sample."""
-    return _live(spark, root).where("matched").select(*SAMPLE_PAIR_KEY, *METRICS_OUT)
+    scored = live_battle_metrics(_prepared(spark, root))
+    return scored.where("matched").select(*SAMPLE_PAIR_KEY, *METRICS_OUT)
 
 
 def overtake_feedback(spark: SparkSession, root: str) -> DataFrame:
-    return _live(spark, root).where("matched").select(*SAMPLE_PAIR_KEY, "feedback")
+    scored = live_battle_metrics(_prepared(spark, root))
+    return explain_scores(scored).where("matched").select(*SAMPLE_PAIR_KEY, "feedback")
 
 
 def overtake_reasons(spark: SparkSession, root: str) -> DataFrame:
-    return _live(spark, root).select(*SAMPLE_PAIR_KEY, "pct", "reasons")
+    scored = live_battle_metrics(_prepared(spark, root))
+    return explain_scores(scored).select(*SAMPLE_PAIR_KEY, "pct", "reasons")
 
 
 def smooth_probability(spark: SparkSession, root: str) -> DataFrame:

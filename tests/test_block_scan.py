@@ -37,24 +37,3 @@ def test_block_scan_small_cases(spark):
     assert [out[("a", t)].lap for t in (0, 5, 9, 11, 15, 22, 23)] == [1, 1, 1, 1, 2, 3, 3]
     assert [out[("b", t)].speed for t in (3, 8)] == [1.0, 1.0]
     assert [out[("b", t)].lap for t in (3, 8)] == [1, 1]
-
-
-@pytest.mark.parametrize("block_s", [1, 30, 300])
-def test_blocked_smoothing_equals_plain(spark, block_s):
-    import random
-
-    from pitwall.operators.smoothing import exponential_smooth, exponential_smooth_blocked
-    rnd = random.Random(7)
-    rows = []
-    for key in range(3):
-        t = 0
-        for i in range([1, 700, 2500][key]):
-            t += rnd.choice([1, 1, 1, 2, 45])
-            rows.append((key, t, rnd.choice([0.0, 100.0, rnd.random() * 100, None])))
-    df = spark.createDataFrame(rows, "k int, t int, pct double").withColumn(
-        "ts", F.timestamp_seconds("t"))
-    plain = {(r.k, r.t): r.smoothed for r in exponential_smooth(df, ["k"], "ts").collect()}
-    blocked = {(r.k, r.t): r.smoothed
-               for r in exponential_smooth_blocked(df, ["k"], "ts", block_s=block_s).collect()}
-    assert blocked.keys() == plain.keys()
-    assert max(abs(blocked[k] - plain[k]) for k in plain) < 1e-9
