@@ -33,7 +33,7 @@ def ghost_lap_table(spark: SparkSession, root: str) -> DataFrame:
     """Find the ghost laps and keep them as a session-partitioned table."""
     path = fresh_table_dir(spark, "ghost_laps")
     fastest = fastest_lap_per_session(spark, root)
-    upsert_sessions(fastest, path, ["vehicle_id"])
+    upsert_sessions(fastest, path, ["vehicle_id"], read_raw_readings(spark, root))
     return read_sessions(spark, path, fastest.schema).select("session_id", "vehicle_id", "lap", "duration_s")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.config import fresh_table_dir
+from pitwall.config import fresh_table_dir, materialize
 from pitwall.operators.align import ghost_rows
 from pitwall.operators.channels import CHANNELS
 from pitwall.operators.laps import fastest_laps, lap_times, valid_laps
@@ -40,19 +40,20 @@ def with_circuit(prepared: DataFrame, sessions: DataFrame) -> DataFrame:
     return prepared.join(sessions.select("session_id", "circuit_id"), "session_id", "left")
 
 
-def write_prepared(prepared: DataFrame, sessions: DataFrame, path: str) -> None:
+def write_prepared(prepared: DataFrame, sessions: DataFrame, path: str,
+                   covered: DataFrame | None = None) -> None:
     upsert_sessions(with_circuit(prepared, sessions).select(*PREPARED_TABLE.fieldNames()),
-                    path, ["vehicle_id", "ts"])
+                    path, ["vehicle_id", "ts"], covered)
 
 
-def write_scores(report: DataFrame, path: str) -> None:
-    upsert_sessions(report.select(*SCORES_TABLE.fieldNames()), path, ["hero_id", "rival_id",
-                                                                      "hero_ts"])
+def write_scores(report: DataFrame, path: str, covered: DataFrame | None = None) -> None:
+    upsert_sessions(report.select(*SCORES_TABLE.fieldNames()), path,
+                    ["hero_id", "rival_id", "hero_ts"], covered)
 
 
 def materialize_prepared_telemetry_to(spark: SparkSession, root: str, path: str) -> DataFrame:
-    write_prepared(prepare(read_raw_readings(spark, root)),
-                   read_table(spark, root, "race_sessions"), path)
+    raw = read_raw_readings(spark, root)
+    write_prepared(prepare(raw), read_table(spark, root, "race_sessions"), path, raw)
     return read_sessions(spark, path, PREPARED_TABLE)
 
 
@@ -61,9 +62,8 @@ def materialize_prepared_telemetry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def materialize_battle_scores_to(spark: SparkSession, root: str, path: str) -> DataFrame:
-    from pitwall.config import materialize
-    prepared = materialize(prepare(read_raw_readings(spark, root)))
-    write_scores(live_battle_scores(prepared), path)
+    raw = read_raw_readings(spark, root)
+    write_scores(live_battle_scores(materialize(prepare(raw))), path, raw)
     return read_sessions(spark, path, SCORES_TABLE)
 
 
@@ -82,22 +82,22 @@ def refresh_sessions(spark: SparkSession, root: str, warehouse: str) -> DataFram
     """
     raw = read_raw_readings(spark, root)
     sessions = read_table(spark, root, "race_sessions")
-    covered = raw.select("session_id").distinct()
-    write_prepared(prepare(raw), sessions, f"{warehouse}/prepared_telemetry")
+    covered = materialize(raw.select("session_id").distinct(), "covered-sessions")
+    write_prepared(prepare(raw), sessions, f"{warehouse}/prepared_telemetry", covered)
     stored = read_sessions(spark, f"{warehouse}/prepared_telemetry", PREPARED_TABLE)
     prepared = stored.join(covered, "session_id", "left_semi").drop("circuit_id")
 
     fastest = fastest_laps(valid_laps(lap_times(prepared)))
-    upsert_sessions(fastest, f"{warehouse}/ghost_laps", ["vehicle_id"])
+    upsert_sessions(fastest, f"{warehouse}/ghost_laps", ["vehicle_id"], covered)
     fastest = read_sessions(spark, f"{warehouse}/ghost_laps", fastest.schema).join(
         covered, "session_id", "left_semi")
 
     report = live_battle_scores(prepared)
-    write_scores(report.select(*LIVE_REPORT_COLUMNS), f"{warehouse}/battle_scores")
+    write_scores(report.select(*LIVE_REPORT_COLUMNS), f"{warehouse}/battle_scores", covered)
     sectors = ghost_sector_comparison(prepared, ghost_rows(prepared, fastest))
-    upsert_sessions(sectors, f"{warehouse}/ghost_sectors", ["vehicle_id", "lap", "sector"])
+    upsert_sessions(sectors, f"{warehouse}/ghost_sectors", ["vehicle_id", "lap", "sector"], covered)
     checks = check_telemetry(prepared)
-    upsert_sessions(checks, f"{warehouse}/telemetry_checks", ["check"])
+    upsert_sessions(checks, f"{warehouse}/telemetry_checks", ["check"], covered)
 
     scores = read_sessions(spark, f"{warehouse}/battle_scores", SCORES_TABLE)
     summary = (prepared.groupBy("session_id").agg(

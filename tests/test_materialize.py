@@ -64,3 +64,23 @@ def test_tables_match_spec(spark, small_root):
                    spec.MATERIALIZE_PREPARED_TELEMETRY, ["session_id", "vehicle_id", "ts"])
     assert_matches(m.materialize_battle_scores(spark, small_root), con,
                    spec.MATERIALIZE_BATTLE_SCORES, ["session_id", "hero_id", "hero_ts", "rival_id"])
+
+
+def test_covered_session_without_rows_is_emptied(spark):
+    from pitwall.sources.warehouse import read_sessions, upsert_sessions
+    path = os.path.join(tempfile.mkdtemp(prefix="pitwall-test-"), "laps")
+    laps = spark.createDataFrame([(1, "a", 3), (2, "b", 4)], "session_id long, vehicle_id string, lap int")
+    upsert_sessions(laps, path, ["vehicle_id"], laps)
+    # session 1 loses its only lap, session 3 never had one, session 2 is not worked on
+    upsert_sessions(laps.limit(0), path, ["vehicle_id"], spark.createDataFrame([(1,), (3,)], "session_id long"))
+    stored = read_sessions(spark, path, laps.schema)
+    assert [tuple(row) for row in stored.collect()] == [(2, "b", 4)]
+    assert stored.schema["session_id"].dataType.typeName() == "long"
+
+
+def test_no_valid_lap_at_all(spark):
+    from pitwall.sources.warehouse import read_sessions, upsert_sessions
+    path = os.path.join(tempfile.mkdtemp(prefix="pitwall-test-"), "laps")
+    none = spark.createDataFrame([], "session_id long, vehicle_id string, lap int")
+    upsert_sessions(none, path, ["vehicle_id"], spark.createDataFrame([(1,)], "session_id long"))
+    assert read_sessions(spark, path, none.schema).count() == 0
