@@ -186,7 +186,16 @@ def class_totals(counts: DataFrame, classes: Classes) -> np.ndarray:
     return totals
 
 
-def score_documents(documents: DataFrame, table_size: int = 100_000, sample_documents: int = 2000) -> DataFrame:
+def frequent_words(counts: DataFrame, tokens: int, most: int) -> list[tuple[str, int]]:
+    """(word, c), most frequent first, of the words that make up at least one in ``most`` of all ``tokens``.
+
+    There cannot be more than ``most`` such words, so a filter finds them without any task passing on candidates.
+    """
+    found = counts.where(F.col("c") * F.lit(most) >= F.lit(tokens)).select("word", "c").collect()
+    return sorted(map(tuple, found), key=lambda x: (-x[1], x[0]))
+
+
+def score_documents(documents: DataFrame, table_size: int = 400_000, sample_documents: int = 2000) -> DataFrame:
     """Scores of every document's whole text: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
     ``base_score`` is the log10 probability by word frequency alone, with one
@@ -196,7 +205,7 @@ def score_documents(documents: DataFrame, table_size: int = 100_000, sample_docu
     training = documents.where(~held_out())
     counts = written(word_counts(training), "word-counts")
     size = counts.agg(F.count("*").alias("v"), F.coalesce(F.sum("c"), F.lit(0)).alias("n")).first()
-    frequent = [tuple(r) for r in counts.orderBy(F.desc("c"), "word").limit(table_size).collect()]
+    frequent = frequent_words(counts, size["n"], table_size)
     classes = Classes(frequent)
     shares = np.log10(class_totals(counts, classes))
     sample = (training.select("doc_id", "text").orderBy(F.xxhash64(F.lit(23), "doc_id"), "doc_id")

@@ -65,3 +65,10 @@ def test_scores(spark):
             tested = [r for r in found.values() if r["held_out"]]
             assert sum(r["score"] for r in tested) > 0.93 * sum(r["base_score"] for r in tested)
     assert lm.score_documents(documents.where("false")).count() == 0
+
+
+def test_frequent_words_are_bounded(spark):
+    counts = spark.createDataFrame([("a", 50), ("b", 30), ("d", 10), ("c", 10)], "word string, c long")
+    assert lm.frequent_words(counts, 100, 4) == [("a", 50), ("b", 30)]
+    assert lm.frequent_words(counts, 100, 10) == [("a", 50), ("b", 30), ("c", 10), ("d", 10)]
+    assert lm.frequent_words(counts.where("false"), 0, 10) == []
