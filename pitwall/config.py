@@ -45,8 +45,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a laptop or a test), a private folder is
-    created and registered so that later calls in this session agree.
+    When the setting is absent on a single machine (a laptop or a test), a
+    private folder is created and registered so that later calls in this
+    session agree.  On a cluster the setting is required.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -55,6 +56,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         except Exception:
             path = None
     if not path:
+        if not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="pitwall-checkpoint-")
         spark.conf.set("spark.checkpoint.dir", path)
     try:
