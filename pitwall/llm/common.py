@@ -41,13 +41,13 @@ def map_slices(function: Callable[[pa.RecordBatch], pa.RecordBatch],
     return run
 
 
-def add_from_text(documents: DataFrame, added: str, task: Callable[[], Callable[[list[str | None]], list]],
-                  rows: int = 500, text: str = "text") -> DataFrame:
-    """``documents`` with the columns that the DDL ``added`` names, computed from whole texts.
+def add_from_column(documents: DataFrame, column: str, added: str,
+                    task: Callable[[], Callable[[pa.Array], list]], rows: int = 500) -> DataFrame:
+    """``documents`` with the columns that the DDL ``added`` names, computed from ``column``.
 
-    ``task`` is called once in each task and returns a function from a list of
-    texts to one Arrow array for each new column.  A column of ``documents``
-    with a new column's name is replaced.
+    ``task`` is called once in each task and returns a function from an Arrow
+    array of ``column``'s values to one Arrow array for each new column.  A
+    column of ``documents`` with a new column's name is replaced.
     """
     fields = T.StructType.fromDDL(added).fields
     names = [field.name for field in fields]
@@ -57,8 +57,18 @@ def add_from_text(documents: DataFrame, added: str, task: Callable[[], Callable[
         compute = task()
 
         def extend(batch):
-            texts = pc.struct_field(batch.column(0), text).to_pylist()
-            return pa.RecordBatch.from_arrays([batch.column(0), *compute(texts)], ["row", *names])
+            found = compute(pc.struct_field(batch.column(0), column))
+            return pa.RecordBatch.from_arrays([batch.column(0), *found], ["row", *names])
         return map_slices(extend, rows)(batches)
 
     return row.mapInArrow(run, T.StructType([row.schema["row"], *fields])).select("row.*", *names)
+
+
+def add_from_text(documents: DataFrame, added: str, task: Callable[[], Callable[[list[str | None]], list]],
+                  rows: int = 500) -> DataFrame:
+    """``add_from_column`` for whole texts: the function that ``task`` returns gets a list of them."""
+    def on_lists():
+        compute = task()
+        return lambda texts: compute(texts.to_pylist())
+
+    return add_from_column(documents, "text", added, on_lists, rows)

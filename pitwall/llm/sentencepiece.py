@@ -26,9 +26,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from pitwall.llm.common import add_from_text
+from pitwall.llm.common import add_from_column, add_from_text
 
 MARK = "▁"
 _NORMAL, _UNKNOWN, _UNIGRAM = 1, 2, 1
@@ -176,10 +177,16 @@ class Transducer:
             return array("i", self.ids(first)).tobytes() + b"".join(map(self.words.__getitem__, words))
         return b"".join(map(self.words.__getitem__, words))
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a list of ids; bytes that form no character become replacement marks."""
-        text = b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")
-        return text[1:] if self.dummy_prefix and text.startswith(" ") else text
+    def decode(self, lists: pa.ListArray) -> list[str]:
+        """The text of each list of ids; bytes that form no character become replacement marks."""
+        # One lookup for all ids leaves their surfaces end to end, so texts are slices of its data.
+        found = pa.array(self.surface, pa.large_binary()).take(lists.flatten())
+        _, starts, data = found.buffers()
+        starts = np.frombuffer(starts, np.int64)
+        counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        ends = starts[np.cumsum([0, *counts])].tolist()
+        texts = (str(data[a:b], "utf-8", "replace") if a < b else "" for a, b in pairwise(ends))
+        return [text[1:] if self.dummy_prefix and text.startswith(" ") else text for text in texts]
 
 
 def compile_model(path: str) -> Transducer:
@@ -220,6 +227,6 @@ def decode_texts(tokens: DataFrame, model_path: str) -> DataFrame:
 
     def task():
         transducer = shared.value
-        return lambda lists: [pa.array([transducer.decode(ids or []) for ids in lists], pa.string())]
+        return lambda lists: [pa.array(transducer.decode(lists), pa.string())]
 
-    return add_from_text(tokens, "decoded string", task, text="token_ids")
+    return add_from_column(tokens, "token_ids", "decoded string", task)

@@ -2,6 +2,7 @@ import itertools
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece as library
 
@@ -17,7 +18,15 @@ def test_same_ids_as_the_library():
     for text in [*TEXTS, MARK + "x" + MARK]:
         ids = np.frombuffer(ours.encode(text), np.int32).tolist()
         assert ids == theirs.encode(text), text
-        assert ours.decode(ids) == text.replace(MARK, " ")
+        assert ours.decode(pa.array([ids], pa.list_(pa.int32()))) == [text.replace(MARK, " ")]
+
+
+def test_decoding_lists():
+    ours = compile_model(MODEL)
+    hello = np.frombuffer(ours.encode("Hello you"), np.int32).tolist()
+    lists = pa.array([[1], hello, None, [], [ours.bytes[0xE2]], hello + [None]], pa.list_(pa.int32()))
+    assert ours.decode(lists[1:]) == ["Hello you", "", "", "�", "Hello you"]
+    assert ours.decode(lists[:0]) == []
 
 
 def test_unigram_path_is_the_cheapest():
