@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.config import materialize
+
 # The twelve logger channel names kept for analysis (case-sensitive), in the
 # order the loggers document them; both spellings of speed and of longitude.
 WANTED_CHANNELS = [
@@ -70,60 +72,39 @@ def _first_in_file_order(name: str) -> F.Column:
     return F.min_by(F.col("value"), order)
 
 
-SPEED_SPELLINGS = ["Speed", "speed"]
-
-
-def session_speed_choice(selected: DataFrame) -> DataFrame:
-    """Per session, the speed spelling to use, from the speed readings only.
-
-    Only rows named ``Speed`` or ``speed`` reach this aggregation (the name
-    filter is pushed into the scan), so it costs a small fraction of the
-    main pass; the result is one row per session.
-    """
-    speed = selected.where(F.col("channel").isin(SPEED_SPELLINGS) & F.col("value").isNotNull())
-    agg = speed.groupBy("session_id").agg(
-        F.count(F.when(F.col("channel") == "Speed", 1)).alias("has_upper"),
-        F.count(F.when(F.col("channel") == "speed", 1)).alias("has_lower"))
-    return agg.select("session_id", F.when(F.col("has_upper") > 0, F.lit("Speed"))
-                      .when(F.col("has_lower") > 0, F.lit("speed")).alias("speed_source"))
-
-
-def with_chosen_speed(selected: DataFrame, speed_source: DataFrame) -> DataFrame:
-    """Drop the speed spelling a session does not use; rename the used one ``speed``.
-
-    The per-session choice joins the readings by broadcast once adaptive
-    execution has measured it (one row per session).
-    """
-    joined = selected.join(speed_source.select("session_id", "speed_source"), "session_id",
-                           "left")
-    is_speed = F.col("channel").isin(SPEED_SPELLINGS)
-    keep = ~is_speed | (F.col("channel") == F.col("speed_source"))
-    return (joined.where(keep)
-            .withColumn("channel", F.when(is_speed, F.lit("speed")).otherwise(F.col("channel")))
-            .drop("speed_source"))
-
-
 def pivot_readings(selected: DataFrame) -> DataFrame:
     """One row per car sample with the first non-NULL value of each channel.
 
-    ``selected`` carries one speed spelling already renamed ``speed``.
+    Both speed spellings keep a column, ``speed_upper`` and ``speed_lower``.
     Readings with a NULL value never contribute, so they are dropped before
     the shuffle; the partial (map-side) aggregation then folds the ~10
     readings of a sample into one row before anything crosses the network.
     """
-    aggs = [_first_in_file_order("speed").alias("speed")]
-    aggs += [_first_in_file_order(raw).alias(col) for raw, col in CHANNEL_COLUMNS.items()]
-    return (selected.where(F.col("value").isNotNull())
-            .groupBy(*SAMPLE_KEY).agg(*aggs)
-            .select(*SAMPLE_KEY, *CHANNELS))
+    columns = {"Speed": "speed_upper", "speed": "speed_lower", **CHANNEL_COLUMNS}
+    return (selected.where(F.col("value").isNotNull()).groupBy(*SAMPLE_KEY)
+            .agg(*[_first_in_file_order(raw).alias(col) for raw, col in columns.items()]))
+
+
+def with_session_speed(pivoted: DataFrame, choice: DataFrame) -> DataFrame:
+    """``speed`` from the spelling that ``choice`` names for the session.
+
+    Samples that reported nothing but the unused spelling are left out.
+    """
+    speed = F.when(F.col("has_upper"), F.col("speed_upper")).otherwise(F.col("speed_lower"))
+    return (pivoted.join(choice, "session_id", "left").withColumn("speed", speed)
+            .where(F.coalesce(*CHANNELS).isNotNull()).select(*SAMPLE_KEY, *CHANNELS))
 
 
-def pivot_channels(selected: DataFrame, speed_source: DataFrame | None = None) -> DataFrame:
+def pivot_channels(selected: DataFrame) -> DataFrame:
     """Long selected readings to one sparse wide row per (session, car, ts).
 
-    Every output row has at least one non-NULL channel, since only non-NULL
-    readings of used channels enter the pivot.
+    Every row has at least one non-NULL channel.  The pivoted samples are
+    written once, so the readings are scanned and shuffled once however many
+    branches follow.  The speed choice, one row per session, is written too:
+    its size is then known when the join is planned, and Spark broadcasts it
+    if it is small instead of gathering a session's samples in one task.
     """
-    if speed_source is None:
-        speed_source = session_speed_choice(selected)
-    return pivot_readings(with_chosen_speed(selected, speed_source))
+    pivoted = materialize(pivot_readings(selected), "pivoted-samples")
+    choice = pivoted.groupBy("session_id").agg(
+        F.max(F.col("speed_upper").isNotNull()).alias("has_upper"))
+    return with_session_speed(pivoted, materialize(choice, "speed-choice"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.config import materialize
 from pitwall.functions.parsing import seconds_between
 
 LAP_KEY = ["session_id", "vehicle_id", "lap"]
@@ -36,6 +37,15 @@ def fastest_laps(valid: DataFrame) -> DataFrame:
             .select("session_id", "best.vehicle_id", "best.lap", "best.duration_s"))
 
 
+def stored_fastest_laps(prepared: DataFrame) -> DataFrame:
+    """Each session's fastest valid lap, as a written table.
+
+    Joins with all samples of a session can then be planned with the table's
+    real size, so Spark broadcasts it if it is small.
+    """
+    return materialize(fastest_laps(valid_laps(lap_times(prepared))), "fastest-laps")
+
+
 def session_leaderboard(valid: DataFrame, cars: DataFrame) -> DataFrame:
     """Rank the cars of each session by their best valid lap.
 

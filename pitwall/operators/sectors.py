@@ -58,20 +58,23 @@ def timed_with_bounds(rows: DataFrame, bounds: DataFrame, join_on: list[str],
 def compare_sectors_live(prepared: DataFrame, n: int = N_SECTORS) -> DataFrame:
     """Hero against rival, sector by sector, for every lap number both drove.
 
-    The rival's rows are timed under the hero's bounds: the rival rows of a
-    lap number meet the (few) hero laps of that number in one equi-join on
-    (session, lap), so the replication is the number of cars, never a
-    sample-by-sample product.
+    The rival's rows are timed under the hero's bounds.  Hero and rival laps
+    are paired first, a few rows per lap number; the rival's samples then
+    meet the bounds in one equi-join on the rival's own lap, so a task holds
+    single laps and the replication is the number of cars.
     """
-    hero_bounds = lap_lengths(prepared, n).withColumnRenamed("vehicle_id", "hero_id")
+    lengths = lap_lengths(prepared, n)
+    hero_bounds = (lengths.withColumnRenamed("vehicle_id", "hero_id")
+                   .join(lengths.select("session_id", "lap", F.col("vehicle_id").alias("rival_id")),
+                         ["session_id", "lap"])
+                   .where(F.col("hero_id") != F.col("rival_id")))
     hero = (sector_times(prepared, n)
             .select("session_id", F.col("vehicle_id").alias("hero_id"), "lap", "sector",
                     F.col("time_s").alias("hero_s")))
     rival_rows = prepared.select("session_id", F.col("vehicle_id").alias("rival_id"), "lap",
-                                 "ts", "dist")
-    rival = timed_with_bounds(rival_rows, hero_bounds, ["session_id", "lap"],
+                                 "ts", "dist").where(F.col("dist").isNotNull())
+    rival = timed_with_bounds(rival_rows, hero_bounds, ["session_id", "rival_id", "lap"],
                               ["session_id", "hero_id", "rival_id", "lap"], "rival_s", n)
-    rival = rival.where(F.col("hero_id") != F.col("rival_id"))
     return (hero.join(rival, ["session_id", "hero_id", "lap", "sector"])
             .select("session_id", "hero_id", "rival_id", "lap", F.col("sector").cast("int"),
                     "hero_s", "rival_s", (F.col("hero_s") - F.col("rival_s")).alias("delta_s")))

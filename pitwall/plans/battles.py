@@ -20,7 +20,7 @@ from pitwall.config import materialize
 from pitwall.functions.scoring import DEFAULT_PARAMS, OvertakeParams, probability_band, readout_texts
 from pitwall.operators.align import (align_all_laps, align_ghost, align_live, explain_scores,
                                      score_metrics)
-from pitwall.operators.laps import fastest_laps, lap_times, valid_laps, vehicle_pairs
+from pitwall.operators.laps import stored_fastest_laps, vehicle_pairs
 from pitwall.operators.smoothing import exponential_smooth, time_block
 from pitwall.plans.preparation import prepare
 from pitwall.sources.tables import read_raw_readings
@@ -63,7 +63,7 @@ def ghost_battle_scores(prepared: DataFrame, fastest: DataFrame | None = None,
                         params: OvertakeParams = DEFAULT_PARAMS) -> DataFrame:
     """Every car sample scored against its session's fastest lap, smoothed per car."""
     if fastest is None:
-        fastest = fastest_laps(valid_laps(lap_times(prepared)))
+        fastest = stored_fastest_laps(prepared)
     aligned = (align_ghost(prepared, fastest)
                .withColumn("matched", F.col("rival_ts").isNotNull()))
     scored = score_metrics(aligned, params)
@@ -77,7 +77,8 @@ def ghost_battle_scores(prepared: DataFrame, fastest: DataFrame | None = None,
 
 
 def session_vehicle_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return vehicle_pairs(_prepared(spark, root))
+    cars = prepare(read_raw_readings(spark, root)).select("session_id", "vehicle_id").distinct()
+    return vehicle_pairs(materialize(cars, "session-cars"))
 
 
 def nearest_by_distance(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +99,7 @@ def align_live_battle(spark: SparkSession, root: str) -> DataFrame:
 def align_ghost_lap(spark: SparkSession, root: str) -> DataFrame:
     """Each car sample's nearest sample on its session's fastest lap."""
     prepared = _prepared(spark, root)
-    fastest = fastest_laps(valid_laps(lap_times(prepared)))
+    fastest = stored_fastest_laps(prepared)
     return align_ghost(prepared, fastest).select(
         "session_id", "vehicle_id", "ts", "lap", "ghost_vehicle_id", "ghost_lap",
         F.col("rival_ts").alias("ghost_ts"), F.col("rival_dist").alias("ghost_dist"))

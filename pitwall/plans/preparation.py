@@ -4,8 +4,9 @@ raw readings --validate--> valid readings --select/alias--> channel readings
 --pivot (first value in file order)--> sparse samples --fill, laps--> prepared
 
 Physical plan: one Parquet scan (only the needed columns, the channel-name
-filter pushed into the scan), a partial aggregation that folds each sample's
-readings before the shuffle, then the block-parallel fill and lap scan of
+filter pushed into the scan) and a partial aggregation that folds each sample's
+readings before the shuffle; the pivoted samples are written, then follows the
+block-parallel fill and lap scan of
 :func:`pitwall.operators.fill.fill_and_number_laps`: one shuffle of the wide
 rows on (session, car, time block), with only small per-block summaries
 shuffled on (session, car).

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.config import materialize
-from pitwall.operators import sectors, traces
+from pitwall.operators import braking, sectors, traces
 from pitwall.operators.align import ghost_rows
-from pitwall.operators.laps import fastest_laps, lap_times, valid_laps
+from pitwall.operators.laps import lap_times, stored_fastest_laps, valid_laps
 from pitwall.plans.preparation import prepare
 from pitwall.sources.tables import read_raw_readings
 
@@ -35,7 +35,7 @@ def sector_winner_labels(spark: SparkSession, root: str) -> DataFrame:
 def ghost_sector_report(spark: SparkSession, root: str) -> DataFrame:
     """Every car lap against its session's fastest lap, sector by sector."""
     prepared = _prepared(spark, root, reuse=True)
-    fastest = fastest_laps(valid_laps(lap_times(prepared)))
+    fastest = stored_fastest_laps(prepared)
     return sectors.ghost_sector_comparison(prepared, ghost_rows(prepared, fastest))
 
 
@@ -59,3 +59,9 @@ def session_ideal_lap(spark: SparkSession, root: str) -> DataFrame:
     prepared = _prepared(spark, root, reuse=True)
     return sectors.ideal_laps(sectors.sector_times(prepared),
                               valid_laps(lap_times(prepared)))
+
+
+def braking_points(spark: SparkSession, root: str) -> DataFrame:
+    """Where each driver first brakes in every sector, against the session's fastest lap."""
+    prepared = _prepared(spark, root, reuse=True)
+    return braking.braking_points(prepared, stored_fastest_laps(prepared))

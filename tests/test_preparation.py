@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from pitwall.plans import preparation as prep
@@ -26,3 +28,12 @@ def test_matches_spec_sql(spark, small_root, job, sql, key):
 @pytest.mark.parametrize("job,sql,key", CASES[-2:], ids=["prepared_odd", "laps_odd"])
 def test_matches_spec_sql_on_odd_rows(spark, odd_root, job, sql, key):
     assert_matches(job(spark, odd_root), duck(odd_root), sql, key)
+
+
+def test_no_shuffle_gathers_a_session(spark, small_root):
+    """A hot session must not land in one task: samples are never shuffled on the session alone."""
+    prepared = prep.prepared_telemetry(spark, small_root)
+    prepared.collect()
+    plan = prepared._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(session_id" in plan
+    assert not re.search(r"hashpartitioning\(session_id#\d+L?, \d+\)", plan)
