@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.config import fresh_table_dir
+from pitwall.config import fresh_table_dir, materialize
 from pitwall.operators import profile
 from pitwall.sources.csvfiles import csv_records, discover_csv, parse_csv_files
 from pitwall.sources.tables import read_table
@@ -17,6 +17,12 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
     return parse_csv_files(csv)
 
 
+def _parsed_with_schema(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Parsed uploads and their column types, both written once for the branches that read them."""
+    parsed = materialize(_parsed(spark, root), "parsed-uploads")
+    return parsed, materialize(profile.profile_schema(parsed), "upload-columns")
+
+
 def discover_csv_files(spark: SparkSession, root: str) -> DataFrame:
     return discover_csv(read_table(spark, root, "raw_files"))
 
@@ -44,31 +50,24 @@ def preview_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_schema(spark: SparkSession, root: str) -> DataFrame:
-    return profile.profile_schema(_parsed(spark, root))
+    return profile.profile_schema(materialize(_parsed(spark, root), "parsed-uploads"))
 
 
 def profile_stats(spark: SparkSession, root: str) -> DataFrame:
-    parsed = _parsed(spark, root)
-    return profile.profile_stats(parsed, profile.profile_schema(parsed))
+    return profile.profile_stats(*_parsed_with_schema(spark, root))
 
 
 def approx_profile_stats(spark: SparkSession, root: str) -> DataFrame:
-    parsed = _parsed(spark, root)
-    return profile.approx_numeric_stats(parsed, profile.profile_schema(parsed))
+    return profile.approx_numeric_stats(*_parsed_with_schema(spark, root))
 
 
 def profile_directory_to(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Profile every CSV of the upload table; write status, schema and stats
     tables under ``out_dir`` and return the status rows."""
-    files = read_table(spark, root, "raw_files")
-    discovered = discover_csv(files)
-    parsed = parse_csv_files(files.join(discovered.select("path"), "path", "left_semi"))
-    parsed = parsed.persist()
-    schema = profile.profile_schema(parsed)
-    profile.file_status(discovered, parsed, schema).write.parquet(f"{out_dir}/status")
+    parsed, schema = _parsed_with_schema(spark, root)
+    profile.file_status(discover_csv_files(spark, root), parsed, schema).write.parquet(f"{out_dir}/status")
     schema.write.parquet(f"{out_dir}/columns")
     profile.profile_stats(parsed, schema).write.parquet(f"{out_dir}/stats")
-    parsed.unpersist()
     return spark.read.parquet(f"{out_dir}/status")
 
 

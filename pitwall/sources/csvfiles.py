@@ -43,12 +43,14 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
 
     UTF-8 is used when the bytes are valid UTF-8, else Latin-1.  Lines split
     at newlines (a trailing carriage return is dropped); empty lines are
-    ignored.  The first line is the header; a later line with more fields
+    ignored, and a file of nothing but white space has no lines.  The first
+    line is the header; a later line with more fields
     than the header is skipped, one with fewer is padded with NULLs.
     """
     as_utf8 = F.col("content").cast("string")
     valid = F.is_valid_utf8(as_utf8)
     text = F.when(valid, as_utf8).otherwise(F.decode(F.col("content"), "ISO-8859-1"))
+    text = F.when(text.rlike(r"\S"), text).otherwise(F.lit(""))
     lines = F.filter(F.transform(F.split(text, "\n", -1),
                                  lambda l: F.regexp_replace(l, "\r$", "")),
                      lambda l: l != "")

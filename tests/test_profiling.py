@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pitwall.plans import profiling
+from pitwall.sources.csvfiles import parse_csv_files
 
 INT_OK = __import__("re").compile(r"^[+-]?\d+$")
 DEC_OK = __import__("re").compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
@@ -134,3 +135,10 @@ def test_directory_status(spark, small_root, expected):
         else:
             assert (r.status, r.error, r.encoding, r.rows, r.columns, r.skipped_lines) == \
                 ("ok", None, enc, len(recs), len(header), skipped)
+
+
+def test_blank_files_have_no_header(spark):
+    rows = [("a.csv", b""), ("b.csv", b"  \n\t\r\n "), ("c.csv", None), ("d.csv", b" x \n1\n")]
+    parsed = parse_csv_files(spark.createDataFrame(rows, "path string, content binary"))
+    assert {r["path"]: r["has_header"] for r in parsed.collect()} == {
+        "a.csv": False, "b.csv": False, "c.csv": False, "d.csv": True}
