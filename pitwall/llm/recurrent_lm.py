@@ -7,16 +7,18 @@ their own; others share a class with words of the same ending, which in
 running text says much about language and part of speech.
 
 The network (a single layer of gated recurrent units, in numpy) is trained by
-truncated backpropagation on a bounded number of documents, its state carried
-from window to window.  Counts, and so the vocabulary and all word
-probabilities, cover every training document.  Scoring carries the state
-through a document of any length.  Counts of frequent words travel in a
+truncated backpropagation, its state carried from window to window.  Tasks
+train copies of it side by side, each on its own share of the documents, and
+the copies' weights are averaged after every round.  Weights and counts alike
+cover every training document.  Scoring carries the state through a document
+of any length.  Counts of frequent words travel in a
 broadcast table of bounded size; the rest are joined by word.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from copy import deepcopy
 from math import log10
 
 import numpy as np
@@ -84,17 +86,18 @@ class Network:
         level -= level.max(axis=1, keepdims=True)
         return level[np.arange(len(wanted)), wanted] - np.log(np.exp(level).sum(axis=1))
 
-    def train(self, stream: np.ndarray, rows: int = 64, window: int = 16, passes: int = 2, rate: float = 0.01) -> None:
+    def train(self, stream: np.ndarray, rows: int = 64, window: int = 16, rate: float = 0.01) -> None:
         """Truncated backpropagation over ``rows`` parts of a stream of classes, side by side."""
         rows = max(1, min(rows, len(stream) // (window + 1)))
-        length = len(stream) // rows
+        length = -(-len(stream) // rows)
         if length < 2:
             return
-        parts = stream[:rows * length].reshape(rows, length)
-        for _ in range(passes):
-            state = np.zeros((rows, self.units), np.float32)
-            for start in range(0, length - 1, window):
-                state = self._window(state, parts[:, start:start + window + 1], rate)
+        # The last part starts early enough to be as long as the others, so that no word is left out.
+        starts = np.minimum(np.arange(rows) * length, len(stream) - length)
+        parts = stream[starts[:, None] + np.arange(length)]
+        state = np.zeros((rows, self.units), np.float32)
+        for start in range(0, length - 1, window):
+            state = self._window(state, parts[:, start:start + window + 1], rate)
 
     def _window(self, state, part, rate):
         w, n, trail, slopes = self.weights, self.units, [], {k: np.zeros_like(v) for k, v in self.weights.items()}
@@ -103,26 +106,35 @@ class Network:
             new, *inner = self.step(state, part[:, t])
             trail.append((state, new, *inner))
             state = new
-        back = np.zeros_like(state)
+        # The softmax and the sums over weights take all steps of the window at once.
+        states, wanted = np.concatenate([new for _, new, *_ in trail]), part[:, 1:].T.ravel()
+        share = states @ w["output"] + w["bias"]
+        share -= share.max(axis=1, keepdims=True)
+        np.exp(share, out=share)
+        share /= share.sum(axis=1, keepdims=True) * len(share)
+        share[np.arange(len(share)), wanted] -= 1 / len(share)
+        slopes["output"] += states.T @ share
+        slopes["bias"] += share.sum(axis=0)
+        errors = (share @ w["output"].T).reshape(steps, *state.shape)
+        back, given = np.zeros_like(state), np.empty((steps, len(state), 3 * n), state.dtype)
         for t in range(steps - 1, -1, -1):
             old, new, keep, reset, fresh = trail[t]
-            level = new @ w["output"] + w["bias"]
-            share = np.exp(level - level.max(axis=1, keepdims=True))
-            share /= share.sum(axis=1, keepdims=True)
-            share[np.arange(len(share)), part[:, t + 1]] -= 1
-            share /= len(share) * steps
-            slopes["output"] += new.T @ share
-            slopes["bias"] += share.sum(axis=0)
-            back = back + share @ w["output"].T
+            back = back + errors[t]
             to_fresh = back * (1 - keep) * (1 - fresh ** 2)
-            to_keep = back * (old - fresh) * keep * (1 - keep)
             through = to_fresh @ w["fresh"].T
-            to_reset = through * old * reset * (1 - reset)
-            gates = np.concatenate((to_keep, to_reset), axis=1)
-            slopes["fresh"] += (reset * old).T @ to_fresh
-            slopes["gates"] += old.T @ gates
-            np.add.at(slopes["inputs"], part[:, t], np.concatenate((gates, to_fresh), axis=1))
+            gates = given[t, :, :2 * n]
+            gates[:, :n] = back * (old - fresh) * keep * (1 - keep)
+            gates[:, n:] = through * old * reset * (1 - reset)
+            given[t, :, 2 * n:] = to_fresh
             back = back * keep + through * reset + gates @ w["gates"].T
+        olds, resets = (np.concatenate([x[i] for x in trail]) for i in (0, 3))
+        given = given.reshape(-1, 3 * n)
+        slopes["gates"] += olds.T @ given[:, :2 * n]
+        slopes["fresh"] += (resets * olds).T @ given[:, 2 * n:]
+        seen = part[:, :-1].T.ravel()
+        order = np.argsort(seen, kind="stable")
+        found, first = np.unique(seen[order], return_index=True)
+        slopes["inputs"][found] += np.add.reduceat(given[order], first, axis=0)
         self.steps += 1
         for name, slope in slopes.items():
             mean, square = self.moments[name]
@@ -195,7 +207,56 @@ def frequent_words(counts: DataFrame, tokens: int, most: int) -> list[tuple[str,
     return sorted(map(tuple, found), key=lambda x: (-x[1], x[0]))
 
 
-def score_documents(documents: DataFrame, table_size: int = 400_000, sample_documents: int = 2000) -> DataFrame:
+def train_on_all(network: Network, training: DataFrame, classes: Classes, tokens: int, rounds: int = 2,
+                 stretch: int = 1_000_000) -> int:
+    """Train ``network`` on every document's text; returns how many words were learnt from.
+
+    Each round takes its own share of the documents, so that all are read once.
+    Tasks train copies on ``stretch`` words at a time, and copies count by their
+    words when their weights are averaged.  Of a small corpus, every stretch is
+    repeated.
+    """
+    total, repeats = 0, min(8, max(1, 2 * stretch // max(1, tokens)))
+    for turn in range(rounds):
+        # A copy needs enough words to learn from; the number of tasks grows with the corpus.
+        texts = (training.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn).select("text")
+                 .coalesce(max(1, tokens // rounds // stretch)))
+        shared = training.sparkSession.sparkContext.broadcast((network, classes))
+
+        def learn(batches):
+            own, classes = deepcopy(shared.value)
+            stream, learnt = [0], 0
+
+            def learn_stretch():
+                for _ in range(repeats):
+                    own.train(np.array(stream), rows=min(256, max(16, len(stream) // 4000)), rate=0.01 / (1 + turn))
+                return len(stream) - 1
+
+            for batch in batches:
+                for text in batch.column(0):
+                    stream.extend(map(classes, words(text.as_py())))
+                    if len(stream) > stretch:
+                        learnt, stream = learnt + learn_stretch(), [0]
+            learnt += learn_stretch()
+            if learnt:
+                flat = np.concatenate([[1.0], *(own.weights[name].ravel() for name in sorted(own.weights))])
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * learnt)],
+                                                 ["place", "total"])
+
+        sums = texts.mapInArrow(learn, "place long, total double").groupBy("place").agg(F.sum("total").alias("total"))
+        found = sums.orderBy("place").toArrow()["total"].to_numpy()
+        if not len(found):
+            continue
+        read, at = found[0], 1
+        total += round(read)
+        for name in sorted(network.weights):
+            old = network.weights[name]
+            network.weights[name] = (found[at:at + old.size] / read).reshape(old.shape).astype(np.float32)
+            at += old.size
+    return total
+
+
+def score_documents(documents: DataFrame, table_size: int = 400_000) -> DataFrame:
     """Scores of every document's whole text: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
     ``base_score`` is the log10 probability by word frequency alone, with one
@@ -208,10 +269,8 @@ def score_documents(documents: DataFrame, table_size: int = 400_000, sample_docu
     frequent = frequent_words(counts, size["n"], table_size)
     classes = Classes(frequent)
     shares = np.log10(class_totals(counts, classes))
-    sample = (training.select("doc_id", "text").orderBy(F.xxhash64(F.lit(23), "doc_id"), "doc_id")
-              .limit(sample_documents).collect())
     network = Network(classes.size)
-    network.train(np.array([0, *(classes(word) for row in sample for word in words(row["text"]))]))
+    train_on_all(network, training, classes, size["n"])
     network.moments = {}
     shared = documents.sparkSession.sparkContext.broadcast((network, classes, shares, dict(frequent)))
     base = log10(size["n"] + size["v"] + 1)

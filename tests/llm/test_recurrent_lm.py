@@ -72,3 +72,18 @@ def test_frequent_words_are_bounded(spark):
     assert lm.frequent_words(counts, 100, 4) == [("a", 50), ("b", 30)]
     assert lm.frequent_words(counts, 100, 10) == [("a", 50), ("b", 30), ("c", 10), ("d", 10)]
     assert lm.frequent_words(counts.where("false"), 0, 10) == []
+
+
+def test_network_learns_from_every_document(spark):
+    """However many documents there are, each one's words reach the weights, across all tasks."""
+    rows = [*made_up(2500)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    tokens = sum(len(lm.words(text)) for _, text in rows)
+    classes = lm.Classes(Counter(w for _, text in rows for w in lm.words(text)).most_common())
+    network = lm.Network(classes.size)
+    before = {k: v.copy() for k, v in network.weights.items()}
+    assert lm.train_on_all(network, documents, classes, tokens, stretch=20_000) == tokens
+    assert all((network.weights[k] != v).any() for k, v in before.items())
+    sequence = [np.array([classes(w) for w in lm.words(text)]) for _, text in rows[:200]]
+    untrained = lm.Network(classes.size)
+    assert network.score(sequence).sum() > 0.9 * untrained.score(sequence).sum()
