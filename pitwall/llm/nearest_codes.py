@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.segment_index import SegmentIndex, search_blocks
+from pitwall.llm.segment_index import SegmentIndex, best_ids, search_blocks
 
 
 def sign_codes(embeddings: DataFrame) -> DataFrame:
@@ -41,9 +41,9 @@ def closest(index: SegmentIndex, ids: np.ndarray, own: int, code: np.ndarray, k:
         if len(fresh):
             rows = np.concatenate((rows, fresh))
             apart = np.concatenate((apart, index.distances(fresh, code)))
-            best = np.lexsort((ids[rows], apart))
+            best = best_ids(ids[rows], np.lexsort((ids[rows], apart)), k)
             # Rows beyond the k-th stay out for good: later ones can only push them further down.
-            rows, apart = rows[best[:k]], apart[best[:k]]
+            rows, apart = rows[best], apart[best]
         # An unseen row differs by over `distance` bits in the segments done and at least that in the rest.
         if len(rows) == k and apart[-1] <= step:
             break
@@ -70,4 +70,4 @@ def nearest_codes(codes: DataFrame, is_query, k: int = 20, **blocks) -> DataFram
                 for name, parts in found.items()}
 
     return search_blocks(codes, is_query, search, "query_id long, vec_id long, distance long", k,
-                         [F.asc("distance")], **blocks).select("query_id", "rank", "vec_id", "distance")
+                         "distance", True, **blocks).select("query_id", "rank", "vec_id", "distance")

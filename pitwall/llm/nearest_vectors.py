@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.segment_index import SegmentIndex, search_blocks
+from pitwall.llm.segment_index import SegmentIndex, best_ids, search_blocks
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -88,15 +88,16 @@ def nearest_vectors(embeddings: DataFrame, is_query, k: int = 20, sample_size: i
             vectors, ids = stored["embedding"].astype(np.float64), stored["vec_id"]
             queries = asked["embedding"].astype(np.float64)
             index = SegmentIndex(coder.codes(vectors))
+            most_copies = np.unique(ids, return_counts=True)[1].max()
             for own, query, code in zip(asked["vec_id"].tolist(), queries, coder.codes(queries)):
                 radius, most = coder.radius, 8 * len(code)
                 near = within_radius(index, code, radius)
-                while len(near) <= k and radius < most:
+                while len(near) <= most_copies * k and len(set(ids[near].tolist())) <= k and radius < most:
                     radius = min(most, radius + len(code) // 2)
                     near = within_radius(index, code, radius)
                 near = near[ids[near] != own]
                 scores = (vectors[near] * query).sum(axis=1)
-                best = np.lexsort((ids[near], -scores))[:k]
+                best = best_ids(ids[near], np.lexsort((ids[near], -scores)), k)
                 found["query_id"].append(np.full(len(best), own))
                 found["vec_id"].append(ids[near[best]])
                 found["score"].append(scores[best])
@@ -104,4 +105,4 @@ def nearest_vectors(embeddings: DataFrame, is_query, k: int = 20, sample_size: i
                 zip(found.items(), (pa.int64(), pa.int64(), pa.float64()))}
 
     return search_blocks(rows, is_query, search, "query_id long, vec_id long, score double", k,
-                         [F.desc("score")], **blocks).select("query_id", "rank", "vec_id", "score")
+                         "score", False, **blocks).select("query_id", "rank", "vec_id", "score")

@@ -51,12 +51,22 @@ class SegmentIndex:
         return np.bitwise_count(self.codes[rows] ^ code).sum(axis=1, dtype=np.int64)
 
 
+def best_ids(ids: np.ndarray, order: np.ndarray, k: int) -> np.ndarray:
+    """The first ``k`` places in ``order`` with different ids; of an id's places, the first one counts."""
+    best = order[:k]
+    if len(set(ids[best].tolist())) < len(best):
+        best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
+    return best
+
+
 def search_blocks(rows: DataFrame, is_query, search: Callable[[dict, dict], dict], schema: str, k: int,
-                  best_first: list, row_block: int = 8192, query_block: int = 4096) -> DataFrame:
+                  measure: str, least_first: bool, row_block: int = 8192, query_block: int = 4096) -> DataFrame:
     """The ``k`` best rows of every query, ranked from 1.
 
     ``search`` gets the columns of a block of queries and of a block of rows
-    as arrays, and returns columns query_id, vec_id and a measure.
+    as arrays, and returns columns query_id, vec_id and ``measure``, with each
+    vec_id at most once for a row that asks.  Copies of a row count as one; an
+    id with several vectors is as near as the nearest of them.
     """
     total = rows.count()
     row_parts = max(1, -(-total // row_block))
@@ -64,9 +74,9 @@ def search_blocks(rows: DataFrame, is_query, search: Callable[[dict, dict], dict
     deal = F.xxhash64("vec_id")
     pair = lambda row_part, query_part: (row_part * query_parts + query_part).alias("pair")
     columns = [F.col(c) for c in rows.columns]
-    stored = rows.select(F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1))).alias("q"), *columns).select(
+    stored = rows.distinct().select(F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1))).alias("q"), *columns).select(
         pair(F.pmod(deal, F.lit(row_parts)), F.col("q")), F.lit(False).alias("asks"), *columns)
-    asked = rows.where(is_query).select(
+    asked = rows.where(is_query).distinct().select(
         F.explode(F.sequence(F.lit(0), F.lit(row_parts - 1))).alias("r"), *columns).select(
         pair(F.col("r"), F.pmod(deal, F.lit(query_parts))), F.lit(True).alias("asks"), *columns)
 
@@ -81,6 +91,7 @@ def search_blocks(rows: DataFrame, is_query, search: Callable[[dict, dict], dict
 
     found = stored.unionByName(asked).groupBy("pair").applyInArrow(run, schema)
     from pyspark.sql import Window
-    order = Window.partitionBy("query_id").orderBy(*best_first, "vec_id")
-    return (found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(order))
+    best, first = (F.min, F.asc) if least_first else (F.max, F.desc)
+    order = Window.partitionBy("query_id").orderBy(first(measure), "vec_id")
+    return (found.groupBy("query_id", "vec_id").agg(best(measure).alias(measure)).withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k))

@@ -56,3 +56,25 @@ def test_nearest_codes_are_exact(spark, vectors):
         want = sorted(((values[query] ^ c).bit_count(), i) for i, c in values.items() if i != query)[:10]
         assert [(d, i) for _, i, d in found[query]] == want
     assert nearest_codes.nearest_codes(codes.where("false"), ASKS).count() == 0
+
+
+def test_repeated_rows_take_one_place(spark, vectors):
+    """Copies of a row, and other vectors under its id, leave the other places to other neighbours."""
+    once = table(spark, vectors[:300]).where("vec_id < 300")
+    close = (vectors[0] * 1.01).tolist()
+    others = spark.createDataFrame([(1, [x * (1 + i / 100) for x in close], 0) for i in range(30)], once.schema)
+    more = once.union(others)
+    for _ in range(5):
+        more = more.union(once.where("vec_id < 100"))
+    best = once.where("vec_id != 1").union(others)
+    codes = {}
+    for r in nearest_codes.sign_codes(best).collect():
+        codes.setdefault(r["vec_id"], set()).add(r["code"] % 2 ** 64)
+    found = by_query(nearest_codes.nearest_codes(nearest_codes.sign_codes(best.union(more.where("vec_id != 1"))),
+                                                 ASKS, k=10).collect(), "distance")
+    for query, got in found.items():
+        own, = codes[query]
+        want = sorted((min((own ^ c).bit_count() for c in cs), i) for i, cs in codes.items() if i != query)[:10]
+        assert [(d, i) for _, i, d in got] == want
+    near = by_query(nearest_vectors.nearest_vectors(more, ASKS, k=10).collect(), "score")
+    assert all(len({i for _, i, _ in got}) == 10 for got in near.values()) and near[0][0][1] == 1
