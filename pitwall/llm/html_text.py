@@ -55,13 +55,17 @@ _HEADER_WORDS = {"header", "masthead"}
 
 def blocks(page: str) -> list[tuple[str, str, bool]]:
     """A page's text blocks in order: path of the element around it, text, whether it can be the article's."""
-    found, parts, stack, at = [], [], [("", "", True)], 0
+    found, parts, at = [], [], 0
+    # Open elements: tag, path, whether the tags around allow an article, and the elements around with telling names.
+    stack = [("", "", True, ())]
+    # For each element with a telling name, whether the page's first article may still lie in it, and whether it does.
+    before_article, overruled, articles = [], set(), 0
 
     def close_block():
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
         parts.clear()
         if text:
-            found.append((stack[-1][1], text, stack[-1][2]))
+            found.append((stack[-1][1], text, *stack[-1][2:]))
 
     while at < len(page) and (token := _TOKEN.match(page, at)):
         at = token.end()
@@ -97,13 +101,20 @@ def blocks(page: str) -> list[tuple[str, str, bool]]:
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(token[3])).lower()
             words = set(re.split(r"[^a-z]+", names))
             inside = _ARTICLE.search(stack[-1][1])
-            aside = (tag in _ASIDE_TAGS or words & _ASIDE_WORDS
-                     or not inside and (tag == "header" or words & _HEADER_WORDS))
-            aside = aside and tag not in ("html", "body", "main", "article")
+            plain = tag not in ("html", "body", "main", "article")
+            aside = plain and (tag in _ASIDE_TAGS or not inside and tag == "header")
+            marks = stack[-1][3]
+            if not plain and tag in ("main", "article"):
+                # A name says nothing against the element that holds the article; one after it may hold comments.
+                overruled.update(mark for mark in marks if before_article[mark])
+                articles += tag == "article"
+            elif plain and (words & _ASIDE_WORDS or not inside and words & _HEADER_WORDS):
+                marks += (len(before_article),)
+                before_article.append(not articles)
             label = tag + "".join("." + name for name in re.sub(r"\d+", "#", names).split())
-            stack.append((tag, f"{stack[-1][1]}/{label}"[:500], stack[-1][2] and not aside))
+            stack.append((tag, f"{stack[-1][1]}/{label}"[:500], stack[-1][2] and not aside, marks))
     close_block()
-    return found
+    return [(path, text, fits and overruled.issuperset(marks)) for path, text, fits, marks in found]
 
 
 def _text_hash(text: str) -> int:

@@ -42,3 +42,10 @@ def test_unnamed_layout_drops_fixed_text(spark):
 def test_broken_markup():
     assert blocks("a < b <p") and blocks("<" * 50) and blocks("<script>never closed") == []
     assert [text for _, text, _ in blocks("x<!-- open")] == ["x"]
+
+
+@pytest.mark.parametrize("name", ["content with-sidebar", "search-results", "no-comments", "page-header"])
+def test_names_around_an_article_do_not_discard_it(name):
+    page = (f'<main><div class="{name}"><article><h1>Title</h1><p>Story</p></article><div class="sidebar">Side</div></div>'
+            '<div id="comments"><article>Reader</article></div></main>')
+    assert [text for _, text, fits in blocks(page) if fits] == ["Title", "Story"]
