@@ -111,8 +111,10 @@ def blocks(page: str) -> list[tuple[str, str, bool]]:
             elif plain and (words & _ASIDE_WORDS or not inside and words & _HEADER_WORDS):
                 marks += (len(before_article),)
                 before_article.append(not articles)
-            label = tag + "".join("." + name for name in re.sub(r"\d+", "#", names).split())
-            stack.append((tag, f"{stack[-1][1]}/{label}"[:500], stack[-1][2] and not aside, marks))
+            label = "".join("." + name for name in re.sub(r"\d+", "#", names).replace("/", "|").split())
+            # A long list of classes is known by its hash, which keeps whole paths short.
+            label = tag + (label if len(label) <= 60 else f".{zlib.crc32(label.encode('utf-8', 'replace')):08x}")
+            stack.append((tag, f"{stack[-1][1]}/{label}", stack[-1][2] and not aside, marks))
     close_block()
     return [(path, text, fits and overruled.issuperset(marks)) for path, text, fits, marks in found]
 

@@ -49,3 +49,11 @@ def test_names_around_an_article_do_not_discard_it(name):
     page = (f'<main><div class="{name}"><article><h1>Title</h1><p>Story</p></article><div class="sidebar">Side</div></div>'
             '<div id="comments"><article>Reader</article></div></main>')
     assert [text for _, text, fits in blocks(page) if fits] == ["Title", "Story"]
+
+
+def test_long_class_lists_keep_the_article_apart(spark):
+    wrap = '<div class="' + " ".join(f"made-up-utility-{c}" for c in "abcdefghij") + ' w-1/2">'
+    rows = [(n, f"http://d.example/{n}", wrap * 4 + f"<article><header><h1>Title {n}</h1></header><p>Story {n} goes on"
+             f"</p></article><section><p>Side {n}</p></section>" + "</div>" * 4) for n in range(8)]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["text"] for r in found} == {f"Title {n}\n\nStory {n} goes on" for n in range(8)}
