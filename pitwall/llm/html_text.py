@@ -152,10 +152,11 @@ def host_of(url: str):
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1))
 
 
-def templates(pages: DataFrame, least_pages: int = 8, least_share: float = 0.8) -> DataFrame:
+def templates(pages: DataFrame, least_pages: int = 3, many_pages: int = 8, least_share: float = 0.8) -> DataFrame:
     """One row a host: ``main``, the path of the element with the article, and ``fixed``, template text in it.
 
-    Equal pages count as one.  A host with fewer than ``least_pages`` pages has no fixed text.
+    Equal pages count as one.  Fixed text is on ``least_share`` of a host's pages, or on all of them where there are
+    fewer than ``many_pages``.  Fewer than ``least_pages`` cannot tell a template from a text that was posted twice.
     """
     once = page_tokens(pages).dropDuplicates(["host", "page", "path", "text"])
     tokens = written(once.groupBy("host", "path", "text").agg(
@@ -165,7 +166,8 @@ def templates(pages: DataFrame, least_pages: int = 8, least_share: float = 0.8)
     classes = tokens.groupBy("host", "vector").agg(F.max("pages").alias("spans"), F.count("*").alias("members"))
     hosts = classes.groupBy("host").agg(F.max("spans").alias("host_pages"))
     valid = classes.join(hosts, "host").where(
-        (F.col("host_pages") >= least_pages) & (F.col("spans") >= F.col("host_pages") * least_share))
+        (F.col("host_pages") >= least_pages) & (
+            F.col("spans") >= F.col("host_pages") * F.when(F.col("host_pages") < many_pages, 1.0).otherwise(least_share)))
     judged = tokens.where("text != 0").join(valid.select("host", "vector", "spans"), ["host", "vector"], "left")
     slots = judged.where("spans is null").groupBy("host", "path").agg(F.sum("chars").alias("chars"))
     # Each element's varying text counts for all elements around it.

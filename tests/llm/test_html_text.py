@@ -31,12 +31,13 @@ def test_article_only(spark, box):
     assert main_text(pages.where("false")).count() == 0
 
 
-def test_unnamed_layout_drops_fixed_text(spark):
+@pytest.mark.parametrize("count", [3, 8])
+def test_unnamed_layout_drops_fixed_text(spark, count):
     """Without telling names, text that all pages of a host share is the template's."""
     rows = [(n, f"http://c.example/{n}", f"<div><p>Welcome to us</p></div><div><p>Story {n} goes on and on</p></div>")
-            for n in range(8)]
+            for n in range(count)]
     found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
-    assert {r["text"] for r in found} == {f"Story {n} goes on and on" for n in range(8)}
+    assert {r["text"] for r in found} == {f"Story {n} goes on and on" for n in range(count)}
 
 
 def test_broken_markup():
