@@ -72,3 +72,24 @@ def add_from_text(documents: DataFrame, added: str, task: Callable[[], Callable[
         return lambda texts: compute(texts.to_pylist())
 
     return add_from_column(documents, "text", added, on_lists, rows)
+
+
+def found_in_texts(documents: DataFrame, added: str, task: Callable[[], Callable[[list[bytes]], list]],
+                   rows: int = 100) -> DataFrame:
+    """``doc_id`` and the columns that the DDL ``added`` names, computed from every row's whole text.
+
+    ``task`` is called once in each task and returns a function from a list of
+    UTF-8 texts (null: empty) to one Arrow array for each column.
+    """
+    names = [field.name for field in T.StructType.fromDDL(added).fields]
+
+    def run(batches):
+        compute = task()
+
+        def find(batch):
+            texts = batch.column(1).cast(pa.binary()).to_pylist()
+            return pa.RecordBatch.from_arrays([batch.column(0), *compute(texts)], ["doc_id", *names])
+        return map_slices(find, rows)(batches)
+
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    return documents.select(F.col("doc_id").cast("long"), text).mapInArrow(run, f"doc_id long, {added}")

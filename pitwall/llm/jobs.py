@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import (html_text, mixing, nearest_codes, nearest_vectors, recurrent_lm, sentencepiece, simhash,
-                         token_counts, toxicity, warc)
+from pitwall.llm import (html_text, language_id, mixing, nearest_codes, nearest_vectors, ranked_search, recurrent_lm,
+                         sentencepiece, simhash, token_counts, toxicity, warc)
 from pitwall.llm.common import read_table
 
 #: The rows whose neighbours the search jobs look for.
@@ -76,3 +76,13 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score, decision and evidence for every document."""
     return toxicity.score_toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by shared words."""
+    return ranked_search.ranked_search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The predicted language of every document."""
+    return language_id.identify_languages(read_table(spark, root, "documents"))
