@@ -1,6 +1,7 @@
 """Profiles of uploaded CSV files: shape, inferred types and statistics.
 
-Cells are exploded per (file, column) and aggregated with a shuffle on that
+``files`` has one row per file (path, encoding, has_header, header, rows,
+skipped_lines, error) and ``records`` one per data line (path, fields).  Cells are exploded per (file, column) and aggregated with a shuffle on that
 pair, so a wide or long file spreads over many tasks.
 """
 
@@ -14,23 +15,21 @@ DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 NUMERIC_TYPES = ("bigint", "double")
 
 
-def cells(parsed: DataFrame) -> DataFrame:
+def cells(records: DataFrame) -> DataFrame:
     """(path, position, value) for every field of every kept record."""
-    recs = parsed.select("path", F.explode("records").alias("fields"))
-    return recs.select("path", F.posexplode("fields").alias("pos", "value")) \
+    return records.select("path", F.posexplode("fields").alias("pos", "value")) \
         .select("path", (F.col("pos") + 1).alias("position"), "value")
 
 
-def profile_schema(parsed: DataFrame) -> DataFrame:
+def profile_schema(files: DataFrame, records: DataFrame) -> DataFrame:
     """Per file and header column: shape, non-NULL count and inferred type."""
-    files = parsed.where("has_header").select(
-        "path", F.size("records").cast("long").alias("rows"),
-        F.size("header").alias("columns"),
+    files = files.where("has_header").select(
+        "path", "rows", F.size("header").alias("columns"),
         F.posexplode("header").alias("pos", "column"))
     files = files.select("path", (F.col("pos") + 1).alias("position"), "column", "rows",
                          "columns")
     v = F.col("value")
-    stats = cells(parsed).groupBy("path", "position").agg(
+    stats = cells(records).groupBy("path", "position").agg(
         F.count(v).alias("non_null"),
         F.count(F.when(v.isNotNull() & ~(v.rlike(INTEGER_TEXT) & v.try_cast("bigint").isNotNull()),
                        1)).alias("_not_int"),
@@ -47,17 +46,17 @@ def profile_schema(parsed: DataFrame) -> DataFrame:
                       inferred.alias("inferred_type"))
 
 
-def _numeric_cells(parsed: DataFrame, schema: DataFrame) -> DataFrame:
+def _numeric_cells(records: DataFrame, schema: DataFrame) -> DataFrame:
     numeric = schema.where(F.col("inferred_type").isin(*NUMERIC_TYPES)).select(
         "path", "position", "column")
-    return cells(parsed).join(numeric, ["path", "position"]).withColumn(
+    return cells(records).join(numeric, ["path", "position"]).withColumn(
         "x", F.col("value").cast("double"))
 
 
-def profile_stats(parsed: DataFrame, schema: DataFrame) -> DataFrame:
+def profile_stats(records: DataFrame, schema: DataFrame) -> DataFrame:
     """Numeric statistics per numeric column, or value counts when a file has none."""
     x = F.col("x")
-    num = _numeric_cells(parsed, schema).groupBy("path", "column").agg(
+    num = _numeric_cells(records, schema).groupBy("path", "column").agg(
         F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
         F.min(x).alias("min"), F.percentile(x, [0.25, 0.5, 0.75]).alias("q"),
         F.max(x).alias("max"))
@@ -70,7 +69,7 @@ def profile_stats(parsed: DataFrame, schema: DataFrame) -> DataFrame:
                    .agg(F.max(F.col("inferred_type").isin(*NUMERIC_TYPES)).alias("_num")))
     text_cols = (schema.join(has_numeric.where(~F.col("_num")), "path")
                  .select("path", "position", "column"))
-    counts = (cells(parsed).where(F.col("value").isNotNull())
+    counts = (cells(records).where(F.col("value").isNotNull())
               .join(text_cols, ["path", "position"])
               .groupBy("path", "column", "value").agg(F.count(F.lit(1)).alias("n")))
     text = counts.groupBy("path", "column").agg(
@@ -90,24 +89,23 @@ def profile_stats(parsed: DataFrame, schema: DataFrame) -> DataFrame:
     return num.unionByName(text)
 
 
-def approx_numeric_stats(parsed: DataFrame, schema: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_numeric_stats(records: DataFrame, schema: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Exact count/min/max and approximate quartiles of every numeric column."""
     x = F.col("x")
-    out = _numeric_cells(parsed, schema).groupBy("path", "column").agg(
+    out = _numeric_cells(records, schema).groupBy("path", "column").agg(
         F.count(x).alias("count"), F.min(x).alias("min"),
         F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias("q"), F.max(x).alias("max"))
     return out.select("path", "column", "count", "min", F.col("q")[0].alias("p25"),
                       F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max")
 
 
-def file_status(discovered: DataFrame, parsed: DataFrame, schema: DataFrame) -> DataFrame:
+def file_status(discovered: DataFrame, files: DataFrame, schema: DataFrame) -> DataFrame:
     """One status row per discovered CSV; files without a header line are errors."""
     numeric = schema.groupBy("path").agg(
         F.count(F.when(F.col("inferred_type").isin(*NUMERIC_TYPES), 1)).cast("int")
         .alias("numeric_columns"))
-    info = parsed.select("path", "encoding", "has_header",
-                         F.size("records").cast("long").alias("rows"),
-                         F.size("header").cast("int").alias("columns"), "skipped_lines")
+    info = files.select("path", "encoding", "has_header", "rows",
+                        F.size("header").cast("int").alias("columns"), "skipped_lines", "error")
     joined = discovered.select("path").join(info, "path", "left").join(numeric, "path", "left")
     ok = F.coalesce(F.col("has_header"), F.lit(False))
 
@@ -115,8 +113,7 @@ def file_status(discovered: DataFrame, parsed: DataFrame, schema: DataFrame) ->
         return F.when(ok, c)
     return joined.select(
         "path", F.when(ok, F.lit("ok")).otherwise(F.lit("error")).alias("status"),
-        F.when(ok, F.lit(None).cast("string")).otherwise(F.lit("no header line: file is empty or blank"))
-        .alias("error"),
+        F.when(~ok, F.coalesce("error", F.lit("no header line: file is empty or blank"))).alias("error"),
         when_ok(F.col("encoding")).alias("encoding"), when_ok(F.col("rows")).alias("rows"),
         when_ok(F.col("columns")).alias("columns"),
         when_ok(F.col("skipped_lines")).alias("skipped_lines"),
