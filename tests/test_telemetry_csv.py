@@ -1,7 +1,9 @@
 import csv
+import random
 
 import pytest
 
+from pitwall.sources.csvrecords import csv_records
 from pitwall.sources.telemetry_csv import READING_COLUMNS, read_telemetry_csv
 
 
@@ -27,3 +29,22 @@ def test_missing_file_or_column_is_an_error(spark, tmp_path):
         read_telemetry_csv(spark, {1: str(tmp_path / "none.csv")})
     with pytest.raises(Exception, match="telemetry_value"):
         read_telemetry_csv(spark, {1: write(tmp_path / "c.csv", READING_COLUMNS[:3], [("a", "b", "c")])})
+
+
+def test_one_file_is_read_by_many_tasks(spark, tmp_path):
+    # Fields made up so that blocks begin inside and outside quotes, some within a long field.
+    rng = random.Random(1)
+    fields = ["plain", 'q"uo"te', "a\nb", '\n\n"\n', "\r\n,", "x\n" * 3000, "", "é"]
+    rows = [[str(i), *(rng.choice(fields[:5] + fields[6:]) for _ in range(3))] for i in range(3000)]
+    rows[1500][1] = fields[5]
+    path = write(tmp_path / "large.csv", READING_COLUMNS, rows)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        assert spark.read.text(path).rdd.getNumPartitions() > 20
+        records = csv_records(spark, [path]).count()
+        found = read_telemetry_csv(spark, {5: path}).orderBy("row_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert records == len(rows) + 1
+    assert [tuple(row) for row in found] == [(5, i, *(f or None for f in row)) for i, row in enumerate(rows, 1)]
