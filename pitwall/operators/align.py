@@ -82,17 +82,21 @@ def ghost_rows(prepared: DataFrame, fastest: DataFrame) -> DataFrame:
 
 
 def align_ghost(prepared: DataFrame, fastest: DataFrame, bin_m: float = ALL_LAPS_BIN_M) -> DataFrame:
-    """Every car sample against the nearest sample of its session's fastest lap.
+    """Every car sample against the nearest sample of its session's fastest lap."""
+    ghosts = fastest.select("session_id", F.col("vehicle_id").alias("ghost_vehicle_id"),
+                            F.col("lap").alias("ghost_lap"))
+    return align_to_laps(prepared, ghosts, ghost_rows(prepared, fastest), bin_m)
+
+
+def align_to_laps(samples: DataFrame, ghosts: DataFrame, rows: DataFrame, bin_m: float = ALL_LAPS_BIN_M) -> DataFrame:
+    """Every sample against the nearest of ``rows``, the samples of its session's lap in ``ghosts``.
 
     Split by car and distance bin: each partition holds one car's samples in
     one bin and the ghost lap's samples there plus its nearest ones just
     outside.
     """
-    ghosts = fastest.select("session_id", F.col("vehicle_id").alias("ghost_vehicle_id"),
-                            F.col("lap").alias("ghost_lap"))
-    rows = ghost_rows(prepared, fastest).drop("ghost_vehicle_id", "ghost_lap")
-    probes = hero_samples(prepared, "vehicle_id", "ts").join(ghosts, "session_id")
-    matched = match_nearest_binned(probes, rows.drop("vehicle_id"), ["session_id"],
+    probes = hero_samples(samples, "vehicle_id", "ts").join(ghosts, "session_id")
+    matched = match_nearest_binned(probes, rows.drop("vehicle_id", "ghost_vehicle_id", "ghost_lap"), ["session_id"],
                                    ["vehicle_id"], bin_m, PAYLOAD)
     return unpack_match(matched)
 
