@@ -73,6 +73,7 @@ RAW_FILES = T.StructType([
 
 SCHEMAS = {
     "telemetry_readings": TELEMETRY_READINGS,
+    "test_day_readings": TELEMETRY_READINGS,
     "race_sessions": RACE_SESSIONS,
     "circuits": CIRCUITS,
     "cars": CARS,

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["telemetry_readings", "race_sessions", "circuits", "cars", "battle_requests",
-          "raw_files"]
+          "raw_files", "test_day_readings"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
