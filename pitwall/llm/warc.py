@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import logging
 import re
 import uuid
 import zlib
@@ -27,6 +28,8 @@ from pitwall.llm.common import written
 
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+_PADDING = re.compile(rb"[\0\n]*+\Z")
+_PIECE = 1 << 14
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 RECORD_SCHEMA = ("archive string, start long, length long, problem string, record_type string, "
@@ -90,20 +93,24 @@ def parse_record(data: bytes, start: int) -> tuple[Found | None, str]:
 
 def _member(data: bytes, start: int) -> tuple[Found | None, str]:
     """The record in the gzip member at ``start``, if member and record are valid."""
-    unpacker = zlib.decompressobj(31)
-    try:
-        plain = unpacker.decompress(memoryview(data)[start:])
-    except zlib.error as problem:
-        return None, f"damaged member: {problem}"
-    if not unpacker.eof:
-        return None, "member without an end"
+    unpacker, parts, at = zlib.decompressobj(31), [], start
+    # Small pieces: what follows the member is copied at most once.
+    while not unpacker.eof:
+        if at >= len(data):
+            return None, "member without an end"
+        piece = data[at:at + _PIECE]
+        try:
+            parts.append(unpacker.decompress(piece))
+        except zlib.error as problem:
+            return None, f"damaged member: {problem}"
+        at += len(piece)
+    plain = b"".join(parts)
     record, why = parse_record(plain, 0)
     if record is None:
         return None, why
     if record.length != len(plain):
         return None, "member holds more than a record"
-    length = len(data) - start - len(unpacker.unused_data)
-    return record._replace(start=start, length=length), ""
+    return record._replace(start=start, length=at - start - len(unpacker.unused_data)), ""
 
 
 def salvage(data: bytes) -> Iterator[Found]:
@@ -119,7 +126,7 @@ def salvage(data: bytes) -> Iterator[Found]:
             at += record.length
             continue
         if gap is None:
-            if not data[at:].strip(b"\0\n"):  # padding at the end
+            if _PADDING.match(data, at):
                 return
             gap, why = at, problem
         following = _START.search(data, at + 1)
@@ -131,14 +138,18 @@ def salvage(data: bytes) -> Iterator[Found]:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Records and quarantined gaps of all archives below ``path`` (see RECORD_SCHEMA).
 
-    Gaps have a ``problem`` and no record type.  Archives are read whole, one
-    after the other, through Spark's own file access.
+    Gaps have a ``problem`` and no record type, and each is logged where it is
+    found.  Archives are read whole, one after the other, through Spark's own
+    file access.
     """
     def parsed(batches):
         for batch in batches:
             for name, data in zip(batch.column(0), batch.column(1)):
                 rows, held = [], 0
                 for r in salvage(data.as_py()):
+                    if r.problem:
+                        logging.getLogger(__name__).warning(
+                            "%s: bytes %d to %d quarantined: %s", name, r.start, r.start + r.length, r.problem)
                     kind = r.headers.get("warc-type")
                     rows.append((name.as_py(), r.start, r.length, r.problem, kind,
                                  list(r.headers.items()), r.payload))
@@ -220,7 +231,8 @@ def archived_pages(pages: DataFrame) -> DataFrame:
 
     Returns page_id, payload_bytes, payload_digest, record_type and refers_to.
     A revisit's length and digest are those of the full payload.  Quarantined
-    gaps, of which fresh archives have none, are rows of ``read_archives`` only.
+    gaps, of which fresh archives have none, are logged by ``read_archives``
+    and are not among the rows.
     """
     spark = pages.sparkSession
     path = fresh_table_dir(spark, "archives")

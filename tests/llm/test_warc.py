@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import time
 
 from pitwall.llm import warc
 
@@ -25,6 +26,16 @@ def test_salvage_skips_only_what_is_damaged():
     assert list(warc.salvage(b"")) == [] and len(list(warc.salvage(b"nothing here"))) == 1
 
 
+def test_time_grows_with_an_archive_not_its_square():
+    """Thirty thousand small records, every tenth deliberately cut for this test, in one archive."""
+    good = record(1)
+    data = b"".join(good[:-9] if i % 10 == 0 else good for i in range(30_000))
+    begun = time.process_time()
+    found = list(warc.salvage(data))
+    assert time.process_time() - begun < 20
+    assert sum(not r.problem for r in found) == 27_000 and sum(r.length for r in found) == len(data)
+
+
 def test_pages_round_trip(spark, tmp_path):
     rows = [(3, "http://a/1", "<p>é</p>", 1), (1, None, "<p>é</p>", 1), (2, "u\r\nv", None, 1), (5, "", "", 1),
             (7, "http://b", "WARC/1.1\r\n\r\n\x00" * 500, 1), (3, "http://a/1", "<p>é</p>", 1)]
