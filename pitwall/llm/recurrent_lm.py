@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections import Counter
 from copy import deepcopy
+from functools import lru_cache
 from math import log10
 
 import numpy as np
@@ -29,6 +30,8 @@ from pyspark.sql import functions as F
 from pitwall.llm.common import crc_remainder, map_slices, written
 
 END = "\n"  # no word holds white space
+#: Words whose class a task keeps at hand.
+CACHED_WORDS = 200_000
 
 
 def words(text: str | None) -> list[str]:
@@ -152,9 +155,18 @@ class Network:
         flat, ordered = np.concatenate(documents), lengths[order]
         totals, state = np.zeros(len(documents)), np.zeros((len(documents), self.units), np.float32)
         running = np.searchsorted(-ordered, -np.arange(ordered[0]), side="left")
+        states, wanted, held = [], [], 0
         for t, going in enumerate(running.tolist()):
             state, seen = state[:going], flat[starts[:going] + t]
-            totals[:going] += self.log_shares(state, seen)
+            states.append(state)
+            wanted.append(seen)
+            held += going
+            if held >= 4096 or t == len(running) - 1:
+                # The softmax takes many steps at once; late ones have few documents left.
+                places = np.concatenate([np.arange(len(part)) for part in states])
+                shares = self.log_shares(np.concatenate(states), np.concatenate(wanted))
+                totals += np.bincount(places, shares, len(totals))
+                states, wanted, held = [], [], 0
             state = self.step(state, seen)[0]
         scores = np.empty(len(documents))
         scores[order] = totals
@@ -225,6 +237,7 @@ def train_on_all(network: Network, training: DataFrame, classes: Classes, tokens
 
         def learn(batches):
             own, classes = deepcopy(shared.value)
+            class_of = lru_cache(CACHED_WORDS)(classes)
             stream, learnt = [0], 0
 
             def learn_stretch():
@@ -234,7 +247,7 @@ def train_on_all(network: Network, training: DataFrame, classes: Classes, tokens
 
             for batch in batches:
                 for text in batch.column(0):
-                    stream.extend(map(classes, words(text.as_py())))
+                    stream.extend(map(class_of, words(text.as_py())))
                     if len(stream) > stretch:
                         learnt, stream = learnt + learn_stretch(), [0]
             learnt += learn_stretch()
@@ -278,13 +291,14 @@ def score_documents(documents: DataFrame, table_size: int = 400_000) -> DataFram
     def scored(batches):
         network, classes, shares, known = shared.value
         logs = {word: log10(c + 1) for word, c in known.items()}
+        class_of = lru_cache(CACHED_WORDS)(classes)
 
         def score(batch):
             sequences, columns = [], [[] for _ in range(5)]
             for text in batch.column(1):
                 tokens = words(text.as_py())
-                sequences.append(np.fromiter(map(classes, tokens), np.uint8, len(tokens)))
-                found = [logs[word] for word in tokens if word in logs]
+                sequences.append(np.fromiter(map(class_of, tokens), np.uint8, len(tokens)))
+                found = list(filter(None, map(logs.get, tokens)))  # every known word's logarithm is above 0
                 rare = Counter(word for word in tokens if word not in logs) if len(found) < len(tokens) else {}
                 for column, value in zip(columns, (len(tokens), len(found), sum(found), list(rare), list(rare.values()))):
                     column.append(value)
