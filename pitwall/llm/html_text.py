@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.common import map_slices, written
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<",
-                    re.DOTALL)
+#: No match gives back what it has taken, so broken markup takes no longer to read than sound markup.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
+                    r"|<[!?][^>]*+(?:>|\Z)|[^<]++|<", re.DOTALL)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _ARTICLE = re.compile(r"/(article|main)\b")
 _SPACE = re.compile(r"\s+")
@@ -51,6 +52,8 @@ _ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "s
                 "navigation", "breadcrumb", "breadcrumbs", "pagination", "footer", "comment", "comments", "reply",
                 "replies", "respond", "discussion", "disqus", "complementary", "contentinfo"}
 _HEADER_WORDS = {"header", "masthead"}
+#: Elements nested deeper than this, which is where browsers stop nesting too, go by the path of the one around them.
+_DEEPEST = 512
 
 
 def blocks(page: str) -> list[tuple[str, str, bool]]:
@@ -114,8 +117,16 @@ def blocks(page: str) -> list[tuple[str, str, bool]]:
             label = "".join("." + name for name in re.sub(r"\d+", "#", names).replace("/", "|").split())
             # A long list of classes is known by its hash, which keeps whole paths short.
             label = tag + (label if len(label) <= 60 else f".{zlib.crc32(label.encode('utf-8', 'replace')):08x}")
-            stack.append((tag, f"{stack[-1][1]}/{label}", stack[-1][2] and not aside, marks))
+            path = f"{stack[-1][1]}/{label}" if len(stack) <= _DEEPEST else stack[-1][1]
+            stack.append((tag, path, stack[-1][2] and not aside, marks))
     close_block()
+    # Where names would discard the whole page, the one around most of its text belongs to a wrapper and is ignored.
+    usable = [(marks, len(text)) for _, text, fits, marks in found if fits]
+    while usable and not any(overruled.issuperset(marks) for marks, _ in usable):
+        held = Counter()
+        for marks, size in usable:
+            held[next(mark for mark in marks if mark not in overruled)] += size
+        overruled.add(max(held, key=held.get))
     return [(path, text, fits and overruled.issuperset(marks)) for path, text, fits, marks in found]
 
 
@@ -203,7 +214,9 @@ def main_text(pages: DataFrame) -> DataFrame:
             # A page that departs from its host's template may still name its article.
             inside = inside or [x for x in usable if _ARTICLE.search(x[0])] or usable
             template = {(x["path"], x["text"]) for x in constant or ()}
-            inside = [text for path, text in inside if not template or (path, _text_hash(text)) not in template]
+            # Within an article element, text that many pages share is the article's own, such as its headings.
+            inside = [text for path, text in inside
+                      if "/article" in path or (path, _text_hash(text)) not in template]
             texts.append("\n\n".join(inside))
         return pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                                            pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])

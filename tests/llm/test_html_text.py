@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from pitwall.llm.html_text import blocks, main_text
@@ -58,3 +60,24 @@ def test_long_class_lists_keep_the_article_apart(spark):
              f"</p></article><section><p>Side {n}</p></section>" + "</div>" * 4) for n in range(8)]
     found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r["text"] for r in found} == {f"Title {n}\n\nStory {n} goes on" for n in range(8)}
+
+
+def test_headings_that_every_article_has_are_kept(spark):
+    rows = [(n, f"http://e.example/{n}", f"<nav>Home</nav><article><h1>Dish {n}</h1><h2>Ingredients</h2><p>Item {n}</p>"
+             f"<h2>Method</h2><p>Stir {n} times</p></article><p>Our site</p>") for n in range(10)]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["text"] for r in found} == {
+        f"Dish {n}\n\nIngredients\n\nItem {n}\n\nMethod\n\nStir {n} times" for n in range(10)}
+
+
+def test_a_wrapper_with_a_telling_name_keeps_its_text():
+    page = ('<nav>Home</nav><div class="content with-sidebar"><h1>Title</h1><p>Story</p>'
+            '<div class="sidebar">Side</div></div><div class="comments">Reader</div><footer>End</footer>')
+    assert [text for _, text, fits in blocks(page) if fits] == ["Title", "Story"]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!x", '<a "', '<p class="x" ', "<div>x", "</p>"])
+def test_a_megabyte_of_broken_tags_takes_seconds(part):
+    begun = time.process_time()
+    blocks(part * (1_000_000 // len(part)))
+    assert time.process_time() - begun < 15
