@@ -1,7 +1,8 @@
 """Toxicity scores from the nearest labelled examples.
 
-Labelled documents become TF-IDF vectors over the terms that tell the two
-labels apart: words, and the beginnings of words, which catch inflected forms.
+Labelled documents become TF-IDF vectors over all their terms: words, and the
+beginnings of words, which catch inflected forms.  Document frequencies are counted over all
+documents, and a term weighs more the better it tells the two labels apart.
 A document's nearest examples by cosine are found exactly, with an inverted
 index whose postings are cut into blocks of examples: the largest weight of a
 term in a block bounds what any example there can reach, and blocks that cannot
@@ -16,43 +17,43 @@ Everything else covers all documents and whole texts.
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.common import add_from_text, crc_remainder
 
 _MARKS = ".,;:!?\"'()[]{}<>*#_-«»“”‘’…"
-_BEGINNINGS = (4, 5, 6)
+_BEGINNING = 5
 
 
-def terms(word: str) -> list[str]:
+def terms(word: str) -> tuple[str, ...]:
     """The terms that a raw word counts for."""
     word = word.lower().strip(_MARKS)
-    return [word, *(word[:n] + "*" for n in _BEGINNINGS if len(word) >= n)] if word else []
+    return (word, word[:_BEGINNING] + "*") if len(word) >= _BEGINNING else (word,) if word else ()
 
 
 class Terms(dict):
-    """Selected term numbers by raw word, worked out when a word is first met; bounded in size."""
+    """Term numbers by raw word, worked out when a word is first met; bounded in size."""
 
     def __init__(self, numbers: dict[str, int], size: int = 500_000) -> None:
         super().__init__()
         self.numbers, self.size = numbers, size
-        self.heads = {term[:3] for term in numbers}
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= self.size:
             self.clear()
-        hopeful = word.lower().lstrip(_MARKS)[:3] in self.heads
-        found = self[word] = tuple(self.numbers[t] for t in terms(word) if t in self.numbers) if hopeful else ()
+        found = self[word] = tuple(self.numbers[t] for t in terms(word) if t in self.numbers)
         return found
 
-    def counts(self, text: str) -> dict[int, int]:
-        return Counter(n for found in map(self.__getitem__, text.split()) if found for n in found)
+    def counts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the text's known terms, and how often each occurs."""
+        found = Counter([n for numbers in map(self.__getitem__, text.split()) for n in numbers])
+        return np.fromiter(found.keys(), np.int64, len(found)), np.fromiter(found.values(), np.int64, len(found))
 
 
 class NearestExamples:
@@ -60,106 +61,132 @@ class NearestExamples:
 
     BLOCK = 64
 
-    def __init__(self, examples: list[tuple[int, str, int]], weights: tuple[float, float],
-                 most_terms: int = 400, neighbours: int = 15,
-                 background: float = 6.0) -> None:
-        """``examples``: (doc_id, text, label 0 or 1); ``weights``: what one stands for, by label."""
-        self.k, self.weights = neighbours, weights
-        self.numbers = _telling_terms(examples, most_terms)
-        reader = Terms(self.numbers)
-        found = [(doc_id, label, reader.counts(text)) for doc_id, text, label in examples]
-        spread = Counter(n for _, _, counts in found for n in counts)
-        self.idf = np.array([math.log((1 + len(found)) / (1 + spread[n])) + 1 for n in range(len(self.numbers) + 1)])
-        self.idf[0] = background
-        vectors = [(*self.vector(counts), doc_id, label) for doc_id, label, counts in found]
-        # Documents without any telling term are scored by how often such examples are toxic.
-        blank = [label for numbers, _, _, label in vectors if len(numbers) == 1]
-        toxic, clean = sum(blank) * weights[1], (len(blank) - sum(blank)) * weights[0]
-        self.blank_score = (toxic + 0.1) / (toxic + clean + 1)
+    def __init__(self, examples: list[tuple[int, int, np.ndarray, np.ndarray]], importance: np.ndarray,
+                 weights: tuple[float, float] = (1.0, 1.0), neighbours: int = 15) -> None:
+        """``examples``: (doc_id, label 0 or 1, term numbers, their counts).
+
+        ``importance`` is what one occurrence of each term weighs, and
+        ``weights`` how many labelled rows an example of each label stands for.
+        """
+        self.importance, self.weights, self.k = importance, weights, neighbours
+        toxic, clean = (sum(weights[own] for _, own, *_ in examples if own == label) for label in (1, 0))
+        self.prior = (toxic + 0.1) / (toxic + clean + 1)
+        vectors = [(numbers, self.vector(numbers, counts), doc_id, label) for doc_id, label, numbers, counts in examples]
         # Examples that share their strongest term lie in the same blocks, which keeps bounds tight.
-        vectors = sorted((v for v in vectors if len(v[0]) > 1), key=lambda v: (v[0][1 + np.argmax(v[1][1:])], v[2]))
+        vectors.sort(key=lambda v: (v[0][np.argmax(v[1])] if len(v[0]) else -1, v[2]))
         self.doc_ids = np.array([v[2] for v in vectors], dtype=np.int64)
         self.labels = np.array([v[3] for v in vectors], dtype=np.int64)
         self._index(vectors)
 
-    def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Term numbers and unit-length TF-IDF weights.
-
-        Term 0 stands for the rest of the text, which every document has.  It
-        keeps one passing hit apart from many.
-        """
-        numbers = np.array([0, *sorted(counts)])
-        weights = (1 + np.log([1, *(counts[n] for n in numbers[1:].tolist())])) * self.idf[numbers]
-        return numbers, weights / np.sqrt((weights ** 2).sum())
+    def vector(self, numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The terms' weights, scaled to unit length."""
+        weights = (1 + np.log(counts)) * self.importance[numbers]
+        return weights / (np.sqrt((weights ** 2).sum()) or 1.0)
 
     def _index(self, vectors) -> None:
         self.blocks = max(1, -(-len(vectors) // self.BLOCK))
-        term = np.concatenate([v[0] for v in vectors] or [np.empty(0, np.int64)])
-        weight = np.concatenate([v[1] for v in vectors] or [np.empty(0)])
+        term = np.concatenate([np.empty(0, np.int64), *(v[0] for v in vectors)])
+        weight = np.concatenate([np.empty(0), *(v[1] for v in vectors)])
         example = np.repeat(np.arange(len(vectors)), [len(v[0]) for v in vectors])
         cell = term * self.blocks + example // self.BLOCK
         order = np.argsort(cell, kind="stable")
-        self.slot, self.weight = example[order] % self.BLOCK, weight[order]
-        cells = (len(self.numbers) + 1) * self.blocks
-        self.first = np.searchsorted(cell[order], np.arange(cells + 1))
-        self.most = np.zeros(cells)
-        np.maximum.at(self.most, cell, weight)
-        self.most = self.most.reshape(-1, self.blocks)
+        self.example, self.weight = example[order].astype(np.int32), weight[order]
+        # A cell holds the postings of one term in one block.
+        cells, first = np.unique(cell[order], return_index=True)
+        self.cell_start = np.append(first, len(cell))
+        self.cell_block = cells % self.blocks
+        self.cell_most = np.maximum.reduceat(self.weight, first) if len(first) else np.empty(0)
+        self.term_start = np.searchsorted(cells, np.arange(len(self.importance) + 1) * self.blocks)
 
     def nearest(self, numbers: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nearest examples' positions and similarities, nearest first, ties to the smaller doc_id."""
-        bounds = weights @ self.most[numbers]
-        places, scores, least = np.empty(0, np.int64), np.empty(0), 0.0
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(places) == self.k and bounds[block] < least - 1e-9:
-                break
-            reached = np.zeros(self.BLOCK)
-            for number, weight in zip(numbers.tolist(), weights.tolist()):
-                start, end = self.first[number * self.blocks + block:number * self.blocks + block + 2]
-                reached[self.slot[start:end]] += weight * self.weight[start:end]
-            hit = np.flatnonzero(reached)
-            places = np.concatenate((places, hit + block * self.BLOCK))
-            scores = np.concatenate((scores, reached[hit]))
-            best = np.lexsort((self.doc_ids[places], -scores.round(12)))[:self.k]
-            places, scores = places[best], scores[best]
-            least = scores[-1]
-        return places, scores
-
-    def score(self, counts: dict[int, int]) -> tuple[float, list[int]]:
+        cells, which = _ranges(self.term_start, numbers)
+        own, block = weights[which], self.cell_block[cells]
+        bounds = np.bincount(block, own * self.cell_most[cells], self.blocks)
+        reached, order = np.zeros(len(self.doc_ids)), np.argsort(-bounds, kind="stable")
+        done, step, least = 0, 2, 0.0
+        while done < self.blocks and bounds[order[done]] > max(0.0, least - 1e-9):
+            chosen = np.zeros(self.blocks, dtype=bool)
+            chosen[order[done:done + step]] = True
+            chosen &= bounds > max(0.0, least - 1e-9)
+            picked = np.flatnonzero(chosen[block])
+            postings, which = _ranges(self.cell_start, cells[picked])
+            reached += np.bincount(self.example[postings], own[picked][which] * self.weight[postings], len(reached))
+            done, step = done + step, step * 4
+            if len(reached) > self.k:
+                least = np.partition(reached, -self.k)[-self.k]
+        hit = np.flatnonzero((reached > 0) & (reached >= least - 1e-9))
+        best = hit[np.lexsort((self.doc_ids[hit], -reached[hit].round(12)))[:self.k]]
+        return best, reached[best]
+
+    def score(self, numbers: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
         """Share of the neighbours' weighted votes for toxic, and the neighbours' ids."""
-        places, near = self.nearest(*self.vector(counts)) if counts else ((), ())
-        if not len(places):
-            return self.blank_score, []
+        places, near = self.nearest(numbers, self.vector(numbers, counts))
         votes = near * np.take(self.weights, self.labels[places])
-        # The score of a text without telling terms stands in for one weak vote.
-        toxic = (votes * self.labels[places]).sum() + 0.1 * self.blank_score
+        # The share of toxic rows among all labelled ones stands in for one weak vote.
+        toxic = (votes * self.labels[places]).sum() + 0.1 * self.prior
         return float(toxic / (votes.sum() + 0.1)), self.doc_ids[places].tolist()
 
 
-def _telling_terms(examples, most: int, least_gain: float = 15.0, least_ratio: float = 4.0) -> dict[str, int]:
-    """Numbers, from 1, of the terms that point to toxic texts best by log-likelihood ratio."""
-    seen, size = (Counter(), Counter()), (Counter(label for *_, label in examples))
-    for label in (1, 0):
-        for _, text, own in examples:
-            if own == label:
-                found = {t for word in set(text.split()) for t in terms(word)}
-                seen[label].update(t for t in found if label or t in seen[1])
+def _ranges(starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions from ``starts[c]`` up to ``starts[c + 1]`` for each chosen c, and which c each belongs to."""
+    first = starts[chosen]
+    sizes = starts[chosen + 1] - first
+    which = np.repeat(np.arange(len(chosen)), sizes)
+    return np.arange(len(which)) + (first - np.cumsum(sizes) + sizes)[which], which
 
-    def gain(term: str) -> float:
-        here, there = seen[1][term], seen[0][term]
-        if here * size[0] < least_ratio * there * size[1]:
-            return 0.0
-        rate = (here + there) / (size[0] + size[1])
-        return 2 * sum(n * math.log(n / expected) for n, expected in (
-            (here, size[1] * rate), (there, size[0] * rate),
-            (size[1] - here, size[1] * (1 - rate)), (size[0] - there, size[0] * (1 - rate))) if n and expected)
 
-    gains = sorted((-g, term) for term, n in seen[1].items() if n > 2 and (g := gain(term)) >= least_gain)[:most]
-    return {term: i for i, (_, term) in enumerate(gains, 1)}
+def relevance(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int, doubt: float = 100.0) -> np.ndarray:
+    """From 0 to 1, how surely terms tell the labels apart, by log-likelihood ratio.
+
+    ``toxic`` and ``clean`` count the examples of each label that hold a term.
+    A ratio of ``doubt`` gives one half.
+    """
+    rate = (toxic + clean) / max(1, n_toxic + n_clean)
+    gain = np.zeros(len(toxic))
+    for n, expected in ((toxic, n_toxic * rate), (clean, n_clean * rate),
+                        (n_toxic - toxic, n_toxic * (1 - rate)), (n_clean - clean, n_clean * (1 - rate))):
+        some = (n > 0) & (expected > 0)
+        gain[some] += 2 * n[some] * np.log(n[some] / expected[some])
+    gain = np.maximum(gain, 0.0)
+    return gain / (gain + doubt)
 
 
-def fit(documents: DataFrame, labels: DataFrame, per_label: int = 2000, **options) -> NearestExamples:
-    """Examples from at most ``per_label`` rows of each label, outside the held-out rows."""
+def document_frequencies(documents: DataFrame, numbers: dict[str, int]) -> tuple[np.ndarray, int]:
+    """How many of all documents hold each numbered term, and the number of documents.
+
+    Each task adds up its own documents, so no term of a text is shuffled.
+    """
+    known = documents.sparkSession.sparkContext.broadcast(numbers)
+
+    def count(batches):
+        reader = Terms(known.value)
+        held = np.zeros(len(known.value) + 1, dtype=np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                held[reader.counts(text.as_py() or "")[0]] += 1
+                held[-1] += 1
+        some = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(held[some])], ["term", "n"])
+
+    sums = documents.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    held = np.zeros(len(numbers) + 1, dtype=np.int64)
+    held[sums["term"].to_numpy()] = sums["n"].to_numpy()
+    return held[:-1], int(held[-1])
+
+
+def _term_counts():
+    """For each text, its terms and how often each occurs."""
+    def count(texts):
+        found = [Counter(t for word in text.split() for t in terms(word)) for text in texts]
+        return [pa.array([list(c) for c in found], pa.list_(pa.string())),
+                pa.array([list(c.values()) for c in found], pa.list_(pa.int64()))]
+    return count
+
+
+def fit(documents: DataFrame, labels: DataFrame, per_label: int = 2000,
+        **options) -> tuple[dict[str, int], NearestExamples]:
+    """Term numbers, and examples from at most ``per_label`` rows of each label outside the held-out rows."""
     usable = labels.where("doc_id is not null and toxic in (0, 1)").where(~held_out())
     totals = {row["toxic"]: row["n"] for row in usable.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     order = F.xxhash64(F.lit(11), "doc_id")
@@ -168,11 +195,22 @@ def fit(documents: DataFrame, labels: DataFrame, per_label: int = 2000, **option
     chosen = documents.sparkSession.createDataFrame(
         [(row["doc_id"], row["toxic"]) for row in ids], "example_id long, label int").distinct()
     rows = (documents.where("text is not null").select("doc_id", "text")
-            .join(F.broadcast(chosen), F.col("doc_id") == F.col("example_id"))
-            .select("doc_id", "text", "label").collect())
+            .join(F.broadcast(chosen), F.col("doc_id") == F.col("example_id")).select("doc_id", "label", "text"))
+    found = (add_from_text(rows, "terms array<string>, counts array<bigint>", _term_counts)
+             .select(F.col("doc_id").cast("long"), "label", "terms", "counts").toArrow().combine_chunks())
+    coded = pc.dictionary_encode(pc.list_flatten(found["terms"]).combine_chunks())
+    numbers = {term: i for i, term in enumerate(coded.dictionary.to_pylist())}
+    term, counts = coded.indices.to_numpy().astype(np.int64), pc.list_flatten(found["counts"]).to_numpy()
+    label, sizes = found["label"].to_numpy(), pc.list_value_length(found["terms"]).to_numpy()
+    toxic, clean = (np.bincount(term[np.repeat(label == own, sizes)], minlength=len(numbers)) for own in (1, 0))
+    held, total = document_frequencies(documents, numbers)
+    importance = (np.log((1 + total) / (1 + held)) + 1) * relevance(
+        toxic, clean, int((label == 1).sum()), int((label == 0).sum()))
+    ends = np.cumsum(sizes)[:-1]
+    examples = list(zip(found["doc_id"].to_pylist(), label.tolist(), np.split(term, ends), np.split(counts, ends)))
     taken = Counter(row["toxic"] for row in ids)
-    weights = tuple(totals.get(label, 0) / max(1, taken[label]) for label in (0, 1))
-    return NearestExamples(sorted((tuple(row) for row in rows), key=lambda r: (r[0], r[2])), weights, **options)
+    weights = tuple(totals.get(own, 0) / max(1, taken[own]) for own in (0, 1))
+    return numbers, NearestExamples(examples if len(label) else [], importance, weights, **options)
 
 
 def held_out():
@@ -185,11 +223,11 @@ def with_scores(documents: DataFrame, labels: DataFrame, **options) -> DataFrame
     model = documents.sparkSession.sparkContext.broadcast(fit(documents, labels, **options))
 
     def task():
-        examples = model.value
-        reader = Terms(examples.numbers)
+        numbers, examples = model.value
+        reader = Terms(numbers)
 
         def score(texts):
-            found = [examples.score(reader.counts(text or "")) for text in texts]
+            found = [examples.score(*reader.counts(text or "")) for text in texts]
             return [pa.StructArray.from_arrays(
                 [pa.array([s for s, _ in found], pa.float64()),
                  pa.array([near for _, near in found], pa.list_(pa.int64()))], ["score", "evidence"])]
@@ -201,9 +239,9 @@ def with_scores(documents: DataFrame, labels: DataFrame, **options) -> DataFrame
 def score_toxicity(documents: DataFrame, labels: DataFrame, threshold: float = 0.3, **options) -> DataFrame:
     """doc_id, held_out, score, predicted and evidence of every document.
 
-    A null text counts as empty.  Texts without any telling term, empty ones
-    among them, get the rate of toxic ones among such examples.  Without any
-    labelled row every score is 0.1.
+    A null text counts as empty.  Texts that share no term with an example,
+    empty ones among them, get the rate of toxic ones among all labelled rows.
+    Without any labelled row every score is 0.1.
     """
     scored = with_scores(documents.select(F.col("doc_id").cast("long"), "text"), labels, **options)
     return scored.select("doc_id", held_out().alias("held_out"), "toxicity.score",

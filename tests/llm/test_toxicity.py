@@ -20,22 +20,29 @@ def corpus(n, seed=3):
 
 
 def test_search_is_exact():
-    examples = list(corpus(400))
-    model = toxicity.NearestExamples(examples, (1.0, 1.0), neighbours=7)
-    reader = toxicity.Terms(model.numbers)
-    dense = np.zeros((len(examples), len(model.numbers) + 1))
-    for row, (_, text, _) in enumerate(examples):
-        numbers, weights = model.vector(reader.counts(text))
-        dense[row, numbers] = weights
-    kept = [i for i, row in enumerate(dense) if np.count_nonzero(row) > 1]
-    for row in kept[:40]:
-        near = dense[kept] @ dense[row]
-        want = sorted(zip(-near.round(12), kept))[:7]
-        places, scores = model.nearest(np.flatnonzero(dense[row]), dense[row][dense[row] != 0])
+    rng = np.random.default_rng(5)
+    size, importance = 300, rng.random(300) ** 4
+    sparse = [np.sort(rng.choice(size, rng.integers(0, 60), replace=False)) for _ in range(400)]
+    examples = [(1000 - i, i % 2, numbers, rng.integers(1, 9, len(numbers))) for i, numbers in enumerate(sparse)]
+    examples += [(doc_id + 2000, *rest) for doc_id, *rest in examples[:50]]
+    model = toxicity.NearestExamples(examples, importance, neighbours=7)
+    dense = {doc_id: np.zeros(size) for doc_id, *_ in examples}
+    for doc_id, _, numbers, counts in examples:
+        dense[doc_id][numbers] = model.vector(numbers, counts)
+    for doc_id, _, numbers, counts in examples[:80]:
+        near = ((-round(float(row @ dense[doc_id]), 12), other) for other, row in dense.items())
+        want = sorted(pair for pair in near if pair[0] < 0)[:7]
+        places, scores = model.nearest(numbers, model.vector(numbers, counts))
         assert scores.tolist() == pytest.approx([-s for s, _ in want])
         assert model.doc_ids[places].tolist() == [i for _, i in want]
 
 
+def test_document_frequencies_cover_all_documents(spark):
+    documents = spark.createDataFrame([("Aa aa bb",), ("bb, longer",), (None,), ("longest",)], "text string")
+    held, total = toxicity.document_frequencies(documents, {"aa": 0, "bb": 1, "longe*": 2, "none": 3})
+    assert held.tolist() == [1, 2, 2, 0] and total == 4
+
+
 def test_held_out_accuracy_and_odd_rows(spark):
     rows = list(corpus(1200))
     documents = spark.createDataFrame(
