@@ -18,6 +18,7 @@ Everything else covers all documents and whole texts.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.common import add_from_text, crc_remainder
+from pitwall.llm.common import add_from_column, add_from_text, crc_remainder
 
 _MARKS = ".,;:!?\"'()[]{}<>*#_-«»“”‘’…"
 _BEGINNING = 5
@@ -38,28 +39,37 @@ def terms(word: str) -> tuple[str, ...]:
 
 
 class Terms(dict):
-    """Term numbers by raw word, worked out when a word is first met; bounded in size."""
+    """Numbers of a raw word's terms (-1: none), worked out when a word is first met; bounded in size."""
 
     def __init__(self, numbers: dict[str, int], size: int = 500_000) -> None:
         super().__init__()
         self.numbers, self.size = numbers, size
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> tuple[int, int]:
         if len(self) >= self.size:
             self.clear()
-        found = self[word] = tuple(self.numbers[t] for t in terms(word) if t in self.numbers)
+        found = [self.numbers.get(term, -1) for term in terms(word)]
+        self[word] = found = (*found, -1, -1)[:2]
         return found
 
-    def counts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the text's known terms, and how often each occurs."""
-        found = Counter([n for numbers in map(self.__getitem__, text.split()) for n in numbers])
-        return np.fromiter(found.keys(), np.int64, len(found)), np.fromiter(found.values(), np.int64, len(found))
+    def counts(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text (null: empty), the numbers of its known terms and how often each occurs."""
+        words = pc.utf8_split_whitespace(pc.fill_null(texts, ""))
+        coded = pc.dictionary_encode(pc.list_flatten(words))
+        known = np.array([self[word] for word in coded.dictionary.to_pylist()], dtype=np.int64).reshape(-1, 2)
+        found = known[coded.indices.to_numpy()]
+        text = np.repeat(np.arange(len(texts)), pc.list_value_length(words).to_numpy())
+        size = len(self.numbers) + 1
+        pairs, counts = np.unique((text[:, None] * size + found)[found >= 0], return_counts=True)
+        ends = np.searchsorted(pairs, np.arange(1, len(texts)) * size)
+        return list(zip(np.split(pairs % size, ends), np.split(counts, ends)))[:len(texts)]
 
 
 class NearestExamples:
     """Exact top-k search among examples by cosine, and the vote of those found."""
 
     BLOCK = 64
+    COMMON = 0.05
 
     def __init__(self, examples: list[tuple[int, int, np.ndarray, np.ndarray]], importance: np.ndarray,
                  weights: tuple[float, float] = (1.0, 1.0), neighbours: int = 15) -> None:
@@ -84,48 +94,68 @@ class NearestExamples:
         return weights / (np.sqrt((weights ** 2).sum()) or 1.0)
 
     def _index(self, vectors) -> None:
-        self.blocks = max(1, -(-len(vectors) // self.BLOCK))
+        blocks = max(1, -(-len(vectors) // self.BLOCK))
+        self.block_start = np.arange(blocks) * self.BLOCK
         term = np.concatenate([np.empty(0, np.int64), *(v[0] for v in vectors)])
         weight = np.concatenate([np.empty(0), *(v[1] for v in vectors)])
         example = np.repeat(np.arange(len(vectors)), [len(v[0]) for v in vectors])
-        cell = term * self.blocks + example // self.BLOCK
+        # Terms that many examples hold have a full row of weights in place of postings.
+        common = np.bincount(term, minlength=len(self.importance)) > self.COMMON * len(vectors)
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.rows = np.zeros((common.sum(), len(vectors)))
+        full = common[term]
+        self.rows[self.row[term[full]], example[full]] = weight[full]
+        term, weight, example = term[~full], weight[~full], example[~full]
+        cell = term * blocks + example // self.BLOCK
         order = np.argsort(cell, kind="stable")
-        self.example, self.weight = example[order].astype(np.int32), weight[order]
+        self.example, self.weight = example[order], weight[order]
         # A cell holds the postings of one term in one block.
         cells, first = np.unique(cell[order], return_index=True)
         self.cell_start = np.append(first, len(cell))
-        self.cell_block = cells % self.blocks
+        self.cell_block = cells % blocks
         self.cell_most = np.maximum.reduceat(self.weight, first) if len(first) else np.empty(0)
-        self.term_start = np.searchsorted(cells, np.arange(len(self.importance) + 1) * self.blocks)
+        self.term_start = np.searchsorted(cells, np.arange(len(self.importance) + 1) * blocks)
 
-    def nearest(self, numbers: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples' positions and similarities, nearest first, ties to the smaller doc_id."""
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text's term numbers and weights, the positions and similarities of the nearest examples.
+
+        They come nearest first, ties to the smaller doc_id.
+        """
+        common = np.zeros((len(texts), len(self.rows)))
+        for own, (numbers, weights) in zip(common, texts):
+            rows = self.row[numbers]
+            own[rows[rows >= 0]] = weights[rows >= 0]
+        for reached, (numbers, weights) in zip(common @ self.rows, texts):
+            yield self._search(reached, numbers, weights) if len(reached) else (np.empty(0, np.int64), np.empty(0))
+
+    def _search(self, reached: np.ndarray, numbers: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples, given what the common terms add up to for each."""
         cells, which = _ranges(self.term_start, numbers)
         own, block = weights[which], self.cell_block[cells]
-        bounds = np.bincount(block, own * self.cell_most[cells], self.blocks)
-        reached, order = np.zeros(len(self.doc_ids)), np.argsort(-bounds, kind="stable")
-        done, step, least = 0, 2, 0.0
-        while done < self.blocks and bounds[order[done]] > max(0.0, least - 1e-9):
-            chosen = np.zeros(self.blocks, dtype=bool)
-            chosen[order[done:done + step]] = True
-            chosen &= bounds > max(0.0, least - 1e-9)
-            picked = np.flatnonzero(chosen[block])
+        bounds = np.maximum.reduceat(reached, self.block_start) + np.bincount(
+            block, own * self.cell_most[cells], len(self.block_start))
+        # The most hopeful blocks raise the similarity that the others have to reach.
+        hopeful = np.zeros(len(bounds), dtype=bool)
+        hopeful[np.argsort(-bounds, kind="stable")[:2]] = True
+        for chosen in (hopeful, ~hopeful):
+            picked = np.flatnonzero((chosen & (bounds >= self._least(reached)))[block])
             postings, which = _ranges(self.cell_start, cells[picked])
             reached += np.bincount(self.example[postings], own[picked][which] * self.weight[postings], len(reached))
-            done, step = done + step, step * 4
-            if len(reached) > self.k:
-                least = np.partition(reached, -self.k)[-self.k]
-        hit = np.flatnonzero((reached > 0) & (reached >= least - 1e-9))
+        hit = np.flatnonzero((reached > 0) & (reached >= self._least(reached)))
         best = hit[np.lexsort((self.doc_ids[hit], -reached[hit].round(12)))[:self.k]]
         return best, reached[best]
 
-    def score(self, numbers: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
-        """Share of the neighbours' weighted votes for toxic, and the neighbours' ids."""
-        places, near = self.nearest(numbers, self.vector(numbers, counts))
-        votes = near * np.take(self.weights, self.labels[places])
-        # The share of toxic rows among all labelled ones stands in for one weak vote.
-        toxic = (votes * self.labels[places]).sum() + 0.1 * self.prior
-        return float(toxic / (votes.sum() + 0.1)), self.doc_ids[places].tolist()
+    def _least(self, reached: np.ndarray) -> float:
+        """What an example must reach to be among the k nearest, less a margin for rounding."""
+        return np.partition(reached, -self.k)[-self.k] - 1e-9 if len(reached) > self.k else 0.0
+
+    def scores(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, list[int]]]:
+        """For each text's term numbers and counts: the neighbours' share of votes for toxic, and their ids."""
+        for places, near in self.nearest([(numbers, self.vector(numbers, counts)) for numbers, counts in texts]):
+            votes = near * np.take(self.weights, self.labels[places])
+            # The share of toxic rows among all labelled ones stands in for one weak vote.
+            toxic = (votes * self.labels[places]).sum() + 0.1 * self.prior
+            yield float(toxic / (votes.sum() + 0.1)), self.doc_ids[places].tolist()
 
 
 def _ranges(starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,9 +193,10 @@ def document_frequencies(documents: DataFrame, numbers: dict[str, int]) -> tuple
         reader = Terms(known.value)
         held = np.zeros(len(known.value) + 1, dtype=np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                held[reader.counts(text.as_py() or "")[0]] += 1
-                held[-1] += 1
+            for start in range(0, batch.num_rows, 500):
+                for found, _ in reader.counts(batch.column(0).slice(start, 500)):
+                    held[found] += 1
+            held[-1] += batch.num_rows
         some = np.flatnonzero(held)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(held[some])], ["term", "n"])
 
@@ -227,13 +258,13 @@ def with_scores(documents: DataFrame, labels: DataFrame, **options) -> DataFrame
         reader = Terms(numbers)
 
         def score(texts):
-            found = [examples.score(*reader.counts(text or "")) for text in texts]
+            found = list(examples.scores(reader.counts(texts)))
             return [pa.StructArray.from_arrays(
                 [pa.array([s for s, _ in found], pa.float64()),
                  pa.array([near for _, near in found], pa.list_(pa.int64()))], ["score", "evidence"])]
         return score
 
-    return add_from_text(documents, "toxicity struct<score: double, evidence: array<bigint>>", task)
+    return add_from_column(documents, "text", "toxicity struct<score: double, evidence: array<bigint>>", task)
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, threshold: float = 0.3, **options) -> DataFrame:

@@ -32,7 +32,7 @@ def test_search_is_exact():
     for doc_id, _, numbers, counts in examples[:80]:
         near = ((-round(float(row @ dense[doc_id]), 12), other) for other, row in dense.items())
         want = sorted(pair for pair in near if pair[0] < 0)[:7]
-        places, scores = model.nearest(numbers, model.vector(numbers, counts))
+        [(places, scores)] = model.nearest([(numbers, model.vector(numbers, counts))])
         assert scores.tolist() == pytest.approx([-s for s, _ in want])
         assert model.doc_ids[places].tolist() == [i for _, i in want]
 
