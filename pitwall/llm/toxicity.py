@@ -26,43 +26,32 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.common import add_from_column, add_from_text, crc_remainder
+from pitwall.llm.common import add_from_column, crc_remainder
 
 _MARKS = ".,;:!?\"'()[]{}<>*#_-«»“”‘’…"
 _BEGINNING = 5
 
 
-def terms(word: str) -> tuple[str, ...]:
-    """The terms that a raw word counts for."""
-    word = word.lower().strip(_MARKS)
-    return (word, word[:_BEGINNING] + "*") if len(word) >= _BEGINNING else (word,) if word else ()
+def terms(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """All terms of the texts (null: empty), repeats included, and before them the text that each belongs to."""
+    split = pc.utf8_split_whitespace(pc.fill_null(texts, ""))
+    words = pc.utf8_trim(pc.utf8_lower(pc.list_flatten(split)), characters=_MARKS)
+    text = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
+    size = pc.utf8_length(words)
+    whole, long = pc.greater(size, 0), pc.greater_equal(size, _BEGINNING)
+    beginnings = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.filter(long), 0, _BEGINNING), "*", "")
+    place = np.concatenate([text[own.to_numpy(zero_copy_only=False)] for own in (whole, long)])
+    return place, pa.concat_arrays([words.filter(whole), beginnings])
 
 
-class Terms(dict):
-    """Numbers of a raw word's terms (-1: none), worked out when a word is first met; bounded in size."""
-
-    def __init__(self, numbers: dict[str, int], size: int = 500_000) -> None:
-        super().__init__()
-        self.numbers, self.size = numbers, size
-
-    def __missing__(self, word: str) -> tuple[int, int]:
-        if len(self) >= self.size:
-            self.clear()
-        found = [self.numbers.get(term, -1) for term in terms(word)]
-        self[word] = found = (*found, -1, -1)[:2]
-        return found
-
-    def counts(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each text (null: empty), the numbers of its known terms and how often each occurs."""
-        words = pc.utf8_split_whitespace(pc.fill_null(texts, ""))
-        coded = pc.dictionary_encode(pc.list_flatten(words))
-        known = np.array([self[word] for word in coded.dictionary.to_pylist()], dtype=np.int64).reshape(-1, 2)
-        found = known[coded.indices.to_numpy()]
-        text = np.repeat(np.arange(len(texts)), pc.list_value_length(words).to_numpy())
-        size = len(self.numbers) + 1
-        pairs, counts = np.unique((text[:, None] * size + found)[found >= 0], return_counts=True)
-        ends = np.searchsorted(pairs, np.arange(1, len(texts)) * size)
-        return list(zip(np.split(pairs % size, ends), np.split(counts, ends)))[:len(texts)]
+def term_counts(texts: pa.Array, known: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each text, the places in ``known`` of its terms, and how often each occurs; other terms are left out."""
+    text, found = terms(texts)
+    numbers = pc.fill_null(pc.index_in(found, value_set=known), -1).to_numpy().astype(np.int64)
+    size = len(known) + 1
+    pairs, counts = np.unique((text * size + numbers)[numbers >= 0], return_counts=True)
+    ends = np.searchsorted(pairs, np.arange(1, len(texts)) * size)
+    return list(zip(np.split(pairs % size, ends), np.split(counts, ends)))[:len(texts)]
 
 
 class NearestExamples:
@@ -182,42 +171,44 @@ def relevance(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int,
     return gain / (gain + doubt)
 
 
-def document_frequencies(documents: DataFrame, numbers: dict[str, int]) -> tuple[np.ndarray, int]:
-    """How many of all documents hold each numbered term, and the number of documents.
+def document_frequencies(documents: DataFrame, terms: pa.Array) -> tuple[np.ndarray, int]:
+    """How many of all documents hold each of ``terms``, and the number of documents.
 
     Each task adds up its own documents, so no term of a text is shuffled.
     """
-    known = documents.sparkSession.sparkContext.broadcast(numbers)
+    known = documents.sparkSession.sparkContext.broadcast(terms)
 
     def count(batches):
-        reader = Terms(known.value)
         held = np.zeros(len(known.value) + 1, dtype=np.int64)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
-                for found, _ in reader.counts(batch.column(0).slice(start, 500)):
+                for found, _ in term_counts(batch.column(0).slice(start, 500), known.value):
                     held[found] += 1
             held[-1] += batch.num_rows
         some = np.flatnonzero(held)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(held[some])], ["term", "n"])
 
     sums = documents.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    held = np.zeros(len(numbers) + 1, dtype=np.int64)
+    held = np.zeros(len(terms) + 1, dtype=np.int64)
     held[sums["term"].to_numpy()] = sums["n"].to_numpy()
     return held[:-1], int(held[-1])
 
 
-def _term_counts():
+def _own_terms():
     """For each text, its terms and how often each occurs."""
     def count(texts):
-        found = [Counter(t for word in text.split() for t in terms(word)) for text in texts]
-        return [pa.array([list(c) for c in found], pa.list_(pa.string())),
-                pa.array([list(c.values()) for c in found], pa.list_(pa.int64()))]
+        own = pc.unique(terms(texts)[1])
+        found = term_counts(texts, own)
+        ends = np.cumsum([0, *(len(numbers) for numbers, _ in found)]).astype(np.int32)
+        numbers, counts = (np.concatenate([np.empty(0, np.int64), *part]) for part in zip(*found)) if found else ([], [])
+        return [pa.ListArray.from_arrays(ends, own.take(pa.array(numbers, pa.int64()))),
+                pa.ListArray.from_arrays(ends, pa.array(counts, pa.int64()))]
     return count
 
 
 def fit(documents: DataFrame, labels: DataFrame, per_label: int = 2000,
-        **options) -> tuple[dict[str, int], NearestExamples]:
-    """Term numbers, and examples from at most ``per_label`` rows of each label outside the held-out rows."""
+        **options) -> tuple[pa.Array, NearestExamples]:
+    """All terms of the examples, and examples from at most ``per_label`` rows of each label outside the held-out rows."""
     usable = labels.where("doc_id is not null and toxic in (0, 1)").where(~held_out())
     totals = {row["toxic"]: row["n"] for row in usable.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     order = F.xxhash64(F.lit(11), "doc_id")
@@ -227,21 +218,20 @@ def fit(documents: DataFrame, labels: DataFrame, per_label: int = 2000,
         [(row["doc_id"], row["toxic"]) for row in ids], "example_id long, label int").distinct()
     rows = (documents.where("text is not null").select("doc_id", "text")
             .join(F.broadcast(chosen), F.col("doc_id") == F.col("example_id")).select("doc_id", "label", "text"))
-    found = (add_from_text(rows, "terms array<string>, counts array<bigint>", _term_counts)
+    found = (add_from_column(rows, "text", "terms array<string>, counts array<bigint>", _own_terms)
              .select(F.col("doc_id").cast("long"), "label", "terms", "counts").toArrow().combine_chunks())
     coded = pc.dictionary_encode(pc.list_flatten(found["terms"]).combine_chunks())
-    numbers = {term: i for i, term in enumerate(coded.dictionary.to_pylist())}
     term, counts = coded.indices.to_numpy().astype(np.int64), pc.list_flatten(found["counts"]).to_numpy()
     label, sizes = found["label"].to_numpy(), pc.list_value_length(found["terms"]).to_numpy()
-    toxic, clean = (np.bincount(term[np.repeat(label == own, sizes)], minlength=len(numbers)) for own in (1, 0))
-    held, total = document_frequencies(documents, numbers)
+    toxic, clean = (np.bincount(term[np.repeat(label == own, sizes)], minlength=len(coded.dictionary)) for own in (1, 0))
+    held, total = document_frequencies(documents, coded.dictionary)
     importance = (np.log((1 + total) / (1 + held)) + 1) * relevance(
         toxic, clean, int((label == 1).sum()), int((label == 0).sum()))
     ends = np.cumsum(sizes)[:-1]
     examples = list(zip(found["doc_id"].to_pylist(), label.tolist(), np.split(term, ends), np.split(counts, ends)))
     taken = Counter(row["toxic"] for row in ids)
     weights = tuple(totals.get(own, 0) / max(1, taken[own]) for own in (0, 1))
-    return numbers, NearestExamples(examples if len(label) else [], importance, weights, **options)
+    return coded.dictionary, NearestExamples(examples if len(label) else [], importance, weights, **options)
 
 
 def held_out():
@@ -254,11 +244,10 @@ def with_scores(documents: DataFrame, labels: DataFrame, **options) -> DataFrame
     model = documents.sparkSession.sparkContext.broadcast(fit(documents, labels, **options))
 
     def task():
-        numbers, examples = model.value
-        reader = Terms(numbers)
+        known, examples = model.value
 
         def score(texts):
-            found = list(examples.scores(reader.counts(texts)))
+            found = list(examples.scores(term_counts(texts, known)))
             return [pa.StructArray.from_arrays(
                 [pa.array([s for s, _ in found], pa.float64()),
                  pa.array([near for _, near in found], pa.list_(pa.int64()))], ["score", "evidence"])]

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pitwall.llm import toxicity
@@ -39,7 +40,7 @@ def test_search_is_exact():
 
 def test_document_frequencies_cover_all_documents(spark):
     documents = spark.createDataFrame([("Aa aa bb",), ("bb, longer",), (None,), ("longest",)], "text string")
-    held, total = toxicity.document_frequencies(documents, {"aa": 0, "bb": 1, "longe*": 2, "none": 3})
+    held, total = toxicity.document_frequencies(documents, pa.array(["aa", "bb", "longe*", "none"]))
     assert held.tolist() == [1, 2, 2, 0] and total == 4
 
 
