@@ -5,10 +5,9 @@ ordered pair of cars and hero sample at once: raw readings are prepared,
 each hero sample is aligned with every rival on the same lap by distance,
 scored with the fixed heuristic, explained, and smoothed per pair in time.
 
-Shuffles: preparation (on car and time block), the live alignment (on rival
-and lap) and the smoothing (on pair and time block, plus a small table of
-what each block passes on).  The pair list is a few rows per session and
-joins by broadcast once adaptive execution has measured it.
+Shuffles: preparation (on car and time block) and the live alignment (on
+session and lap, before samples multiply by their rivals).  See
+:mod:`pitwall.operators.live`.
 """
 
 from __future__ import annotations
@@ -18,8 +17,8 @@ from pyspark.sql import functions as F
 
 from pitwall.config import materialize
 from pitwall.functions.scoring import DEFAULT_PARAMS, OvertakeParams, probability_band, readout_texts
-from pitwall.operators.align import (align_all_laps, align_ghost, align_live, explain_scores,
-                                     score_metrics)
+from pitwall.operators import live
+from pitwall.operators.align import align_all_laps, align_ghost, explain_scores, score_metrics, unpack_match
 from pitwall.operators.laps import stored_fastest_laps, vehicle_pairs
 from pitwall.operators.smoothing import exponential_smooth, time_block
 from pitwall.plans.preparation import prepare
@@ -39,23 +38,31 @@ def _prepared(spark: SparkSession, root: str) -> DataFrame:
     return materialize(prepare(read_raw_readings(spark, root)))
 
 
+def _scored(pair_samples: DataFrame, params: OvertakeParams) -> DataFrame:
+    aligned = unpack_match(pair_samples).withColumn("matched", F.col("rival_ts").isNotNull())
+    return score_metrics(aligned, params)
+
+
 def live_battle_metrics(prepared: DataFrame, pairs: DataFrame | None = None,
                         params: OvertakeParams = DEFAULT_PARAMS) -> DataFrame:
     """Aligned and scored rows for every pair sample."""
-    if pairs is None:
-        pairs = vehicle_pairs(prepared)
-    aligned = align_live(prepared, pairs).withColumn("matched", F.col("rival_ts").isNotNull())
-    return score_metrics(aligned, params)
+    cars = live.cars_with_rivals(prepared, vehicle_pairs(prepared) if pairs is None else pairs)
+    return _scored(live.pair_samples(prepared, cars), params)
 
 
 def live_battle_scores(prepared: DataFrame, pairs: DataFrame | None = None,
                        alpha: float = SMOOTHING_ALPHA,
                        params: OvertakeParams = DEFAULT_PARAMS) -> DataFrame:
-    """Aligned, scored, explained and smoothed rows for every pair sample."""
-    smoothed = exponential_smooth(live_battle_metrics(prepared, pairs, params), PAIR_KEY, "hero_ts",
-                                  "pct", alpha, block=time_block("hero_ts"))
-    return explain_scores(smoothed, params).withColumn("band",
-                                                       probability_band(F.col("smoothed")))
+    """Aligned, scored, explained and smoothed rows for every pair sample.
+
+    Pairs are aligned twice, first for what the smoothing carries from lap to lap:
+    that costs less than writing every pair row.
+    """
+    cars = live.cars_with_rivals(prepared, vehicle_pairs(prepared) if pairs is None else pairs)
+    chunk = live.chunk_length(alpha)
+    carried = live.carry_over(_scored(live.pair_samples(prepared, cars, chunk), params), alpha)
+    smoothed = live.smooth_chunks(_scored(live.pair_samples(prepared, cars, chunk, carried), params), alpha)
+    return explain_scores(smoothed, params).withColumn("band", probability_band(F.col("smoothed")))
 
 
 def ghost_battle_scores(prepared: DataFrame, fastest: DataFrame | None = None,
@@ -92,7 +99,8 @@ def nearest_by_distance(spark: SparkSession, root: str) -> DataFrame:
 def align_live_battle(spark: SparkSession, root: str) -> DataFrame:
     """Each hero sample's nearest rival sample on the same lap number."""
     prepared = _prepared(spark, root)
-    return align_live(prepared, vehicle_pairs(prepared)).select(
+    cars = live.cars_with_rivals(prepared, vehicle_pairs(prepared))
+    return unpack_match(live.pair_samples(prepared, cars)).select(
         "session_id", "hero_id", "hero_ts", "lap", "rival_id", "rival_ts", "rival_dist")
 
 
