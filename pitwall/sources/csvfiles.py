@@ -88,9 +88,13 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
 
 
 def csv_records(parsed: DataFrame) -> DataFrame:
-    """One row per kept data line, numbered from 1 within its file."""
-    return parsed.select("path", "encoding", F.posexplode("records").alias("pos", "fields")) \
-        .select("path", "encoding", (F.col("pos") + 1).cast("long").alias("record_no"), "fields")
+    """One row per kept data line, numbered from 1 within its file.
+
+    For a plain ``posexplode`` Spark would first filter the files by the size of
+    ``records``, and for that parse a file once for each of its lines.
+    """
+    return parsed.select("path", "encoding", F.posexplode_outer("records").alias("pos", "fields")) \
+        .where("pos is not null").select("path", "encoding", (F.col("pos") + 1).cast("long").alias("record_no"), "fields")
 
 
 def files_and_records(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:

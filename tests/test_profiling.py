@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pitwall.plans import profiling
-from pitwall.sources.csvfiles import parse_csv_files
+from pitwall.sources.csvfiles import csv_records, parse_csv_files
 
 INT_OK = __import__("re").compile(r"^[+-]?\d+$")
 DEC_OK = __import__("re").compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
@@ -142,3 +142,15 @@ def test_blank_files_have_no_header(spark):
     parsed = parse_csv_files(spark.createDataFrame(rows, "path string, content binary"))
     assert {r["path"]: r["has_header"] for r in parsed.collect()} == {
         "a.csv": False, "b.csv": False, "c.csv": False, "d.csv": True}
+
+
+def test_records_are_parsed_once_for_each_file(spark):
+    files = spark.createDataFrame([("a.csv", bytearray(b"x,y\n1,2\n3\n"))], "path string, content binary")
+    parsed = parse_csv_files(files.repartition(1))
+
+    def splits(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all")
+
+    records = csv_records(parsed)
+    assert splits(records) <= splits(parsed)
+    assert [r["fields"] for r in records.orderBy("record_no").collect()] == [["1", "2"], ["3", None]]
