@@ -47,8 +47,9 @@ def write_prepared(prepared: DataFrame, sessions: DataFrame, path: str,
 
 
 def write_scores(report: DataFrame, path: str, covered: DataFrame | None = None) -> None:
+    """Store live battle scores where they were made: a task scores whole laps of a few sessions."""
     upsert_sessions(report.select(*SCORES_TABLE.fieldNames()), path,
-                    ["hero_id", "rival_id", "hero_ts"], covered)
+                    ["hero_id", "rival_id", "hero_ts"], covered, clustered=True)
 
 
 def materialize_prepared_telemetry_to(spark: SparkSession, root: str, path: str) -> DataFrame:

@@ -84,3 +84,15 @@ def test_no_valid_lap_at_all(spark):
     none = spark.createDataFrame([], "session_id long, vehicle_id string, lap int")
     upsert_sessions(none, path, ["vehicle_id"], spark.createDataFrame([(1,)], "session_id long"))
     assert read_sessions(spark, path, none.schema).count() == 0
+
+
+def test_scores_are_written_by_the_tasks_that_made_them(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="pitwall-test-"), "scores")
+    scores = spark.range(8, numPartitions=2).select(*[
+        F.lit(7 if field.name == "session_id" else None).cast(field.dataType).alias(field.name)
+        for field in m.SCORES_TABLE if field.name not in ("hero_id", "pct")], F.lit("a").alias("hero_id"),
+        F.col("id").cast("double").alias("pct"))
+    m.write_scores(scores, path)
+    stored = m.read_sessions(spark, path, m.SCORES_TABLE).withColumn("file", F.input_file_name())
+    files = stored.groupBy("file").agg(F.sort_array(F.collect_list("pct")).alias("pct")).collect()
+    assert sorted(row["pct"] for row in files) == [[0, 1, 2, 3], [4, 5, 6, 7]]
