@@ -91,7 +91,7 @@ def session_vehicle_pairs(spark: SparkSession, root: str) -> DataFrame:
 def nearest_by_distance(spark: SparkSession, root: str) -> DataFrame:
     """Each hero sample's nearest rival sample over all of the rival's laps."""
     prepared = _prepared(spark, root)
-    aligned = align_all_laps(prepared, vehicle_pairs(prepared))
+    aligned = align_all_laps(prepared, vehicle_pairs(prepared), channels=[])
     return aligned.select("session_id", "hero_id", "hero_ts", "rival_id", "rival_ts",
                           "rival_lap", "rival_dist")
 

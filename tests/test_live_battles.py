@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from pitwall.operators.align import align_all_laps
 from pitwall.operators.channels import CHANNELS
+from pitwall.operators.laps import vehicle_pairs
 from pitwall.plans.battles import live_battle_metrics, live_battle_scores
 
 
@@ -40,3 +42,11 @@ def test_smoothing_runs_over_laps_and_time_blocks(prepared, alpha):
         state[pair] = alpha * r.pct + (1 - alpha) * state.get(pair, 0.0)
         assert got[*pair, r.hero_ts] == pytest.approx(state[pair], rel=1e-9, abs=1e-300)
     assert {r.pct for r in scored if "C" in (r.hero_id, r.rival_id)} == {0.0}
+
+
+def test_search_over_all_laps_deals_candidates_once_for_all_heroes(prepared):
+    found = align_all_laps(prepared, vehicle_pairs(prepared), channels=[])
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", found._jdf.queryExecution().executedPlan().toString())
+    assert any("rival_id" in key and "_bin" in key for key in keys)
+    assert not any("rival_id" in key and "hero_id" in key for key in keys)
+    assert not {"h_speed", "r_speed"} & set(found.columns)
