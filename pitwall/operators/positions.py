@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pitwall.config import materialize
 from pitwall.operators.channels import CAR_KEY
 from pitwall.operators.fill import fill_and_number_laps
+from pitwall.operators.live import PAIR_ROWS_A_TASK
 from pitwall.operators.smoothing import time_block
 
 _BLOCK = [*CAR_KEY, "block"]
@@ -84,22 +85,30 @@ def against_rivals(rows: DataFrame) -> DataFrame:
 
     ``rival`` is that car's latest row at or before ts, with the ``next`` one
     (NULL after its last).  Rivals that have not reported yet are left out.
+    Rows are shuffled by session and block before they multiply by their rivals.
     """
-    rival = F.struct("ts", "total_m", "next")
-    own = rows.select("session_id", F.col("vehicle_id").alias("rival_id"), "block", rival.alias("rival"))
-    key = ["session_id", "rival_id", "block"]
-    cars = own.select("session_id", "rival_id").distinct()
-    ends = own.groupBy(*key).agg(F.max_by("rival", "rival.ts").alias("rival"))
-    earlier = Window.partitionBy("session_id", "rival_id").orderBy("block").rowsBetween(_BEFORE, -1)
-    carried = (own.select("session_id", "block").distinct().join(cars, "session_id").join(ends, key, "left")
-               .withColumn("rival", F.last("rival", ignorenulls=True).over(earlier)).where("rival is not null"))
-    heroes = rows.select("session_id", F.col("vehicle_id").alias("hero_id"), "block", "ts", "dist", "total_m").join(
-        cars, "session_id").where("hero_id != rival_id")
-    known = own.unionByName(carried).withColumn("ts", F.col("rival.ts"))
-    order = Window.partitionBy(*key).orderBy("ts", F.col("hero_id").isNotNull()).rowsBetween(_BEFORE, 0)
-    return (heroes.unionByName(known, allowMissingColumns=True)
-            .withColumn("rival", F.last("rival", ignorenulls=True).over(order))
-            .where("hero_id is not null and rival is not null"))
+    own = rows.select(*CAR_KEY, "block", "ts", "dist", "total_m", F.struct("ts", "total_m", "next").alias("own"))
+    known = own.groupBy(*CAR_KEY).agg(F.count(F.lit(1)).alias("samples"))
+    # Once written, its size is known when the join is planned, and Spark broadcasts it.
+    sessions = materialize(known.groupBy("session_id").agg(
+        F.collect_set("vehicle_id").alias("cars"), F.sum("samples").alias("samples")), "track-cars")
+    pairs = sessions.agg(F.sum(F.col("samples") * F.size("cars"))).first()[0] or 0
+
+    ends = own.groupBy(*_BLOCK).agg(F.max_by("own", "ts").alias("own"))
+    earlier = Window.partitionBy(*CAR_KEY).orderBy("block").rowsBetween(_BEFORE, -1)
+    carried = (own.select("session_id", "block").distinct().join(known.select(*CAR_KEY), "session_id").join(ends, _BLOCK, "left")
+               .withColumn("own", F.last("own", ignorenulls=True).over(earlier)).where("own is not null"))
+    shared = (own.withColumn("carried", F.lit(False))
+              .unionByName(carried.withColumns({"carried": F.lit(True), "ts": F.col("own.ts")}), allowMissingColumns=True)
+              .repartition(pairs // PAIR_ROWS_A_TASK + 1, "session_id", "block"))
+    beside = shared.join(sessions.select("session_id", "cars"), "session_id").withColumn(
+        "rival_id", F.explode(F.when(F.col("carried"), F.array("vehicle_id")).otherwise(F.col("cars"))))
+    itself = F.col("rival_id") == F.col("vehicle_id")
+    order = Window.partitionBy("session_id", "rival_id", "block").orderBy("ts", F.col("hero_id") != F.col("rival_id"))
+    return (beside.select("session_id", F.col("vehicle_id").alias("hero_id"), "rival_id", "block", "ts", "dist", "total_m",
+                          F.when(itself, F.col("own")).alias("rival"))
+            .withColumn("rival", F.last("rival", ignorenulls=True).over(order.rowsBetween(_BEFORE, 0)))
+            .where("hero_id != rival_id and rival is not null"))
 
 
 def _at(place: Column, before: Column, after: Column, by: str, of: str) -> Column:

@@ -1,4 +1,5 @@
 import random
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -83,6 +84,12 @@ def test_equals_plain_loops(spark):
     assert passes == sorted(plain_overtakes(cars)) and len(passes) > 10
 
 
+def test_rows_are_shuffled_before_they_multiply_by_rivals(spark):
+    order = track_order(frame(spark, list(laps_of(random.Random(3), seconds=60))))
+    steps = re.findall(r"(Generate|(?<!Broadcast)Exchange) ", order._jdf.queryExecution().executedPlan().toString())
+    assert steps[0] == "Generate" and steps.count("Generate") == 1 and "Exchange" in steps
+
+
 def test_swaps_lapping_and_stopped_cars(spark):
     # a is passed by b and passes it back; c is a lap down from the start; d stops reporting and is passed.
     rows = [("a", t, 100.0 + 10 * t) for t in range(0, 10)] + [("b", t, float([90, 105, 121, 131, 139, 149][t])) for t in range(6)]
