@@ -132,7 +132,8 @@ def gap_to_leader(totals: DataFrame, bin_m: float = REACH_BIN_M) -> DataFrame:
     seen = against_rivals(rows).select("session_id", F.col("hero_id").alias("vehicle_id"), "ts", "total_m",
                                        F.col("rival.total_m").alias("at"), F.col("rival_id").alias("car"))
     everyone = seen.unionByName(rows.select(*row_key, F.col("total_m").alias("at"), F.col("vehicle_id").alias("car")))
-    led = everyone.groupBy(*row_key).agg(F.min(F.struct(-F.col("at"), F.col("car")))["car"].alias("leader_id"))
+    # Written once: it is both searched and returned.
+    led = materialize(everyone.groupBy(*row_key).agg(F.min(F.struct(-F.col("at"), F.col("car")))["car"].alias("leader_id")), "leaders")
     ground = new_ground(rows, bin_m).withColumnRenamed("vehicle_id", "leader_id")
     found = when_reached(led.where("vehicle_id != leader_id"), ground, ["session_id", "leader_id"], bin_m).select(
         *CAR_KEY, "ts", F.greatest(F.unix_micros("ts") / 1e6 - F.col("reached_s"), F.lit(0.0)).alias("gap_s"))

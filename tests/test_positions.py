@@ -90,6 +90,11 @@ def test_rows_are_shuffled_before_they_multiply_by_rivals(spark):
     assert steps[0] == "Generate" and steps.count("Generate") == 1 and "Exchange" in steps
 
 
+def test_leaders_are_worked_out_once(spark):
+    found = gap_to_leader(frame(spark, list(laps_of(random.Random(3), seconds=60))))
+    assert "rival_id" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_swaps_lapping_and_stopped_cars(spark):
     # a is passed by b and passes it back; c is a lap down from the start; d stops reporting and is passed.
     rows = [("a", t, 100.0 + 10 * t) for t in range(0, 10)] + [("b", t, float([90, 105, 121, 131, 139, 149][t])) for t in range(6)]
