@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections import Counter
 from copy import deepcopy
 from functools import lru_cache
+from itertools import repeat
 from math import log10
 
 import numpy as np
@@ -62,6 +63,10 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+def _row_sums(x: np.ndarray) -> np.ndarray:
+    return x @ np.ones(x.shape[1], x.dtype)  # several times as fast as sum(axis=1) on short rows
+
+
 class Network:
     """Gated recurrent units that predict a class from the classes before it."""
 
@@ -83,11 +88,21 @@ class Network:
         fresh = np.tanh(given[:, 2 * n:] + (reset * state) @ w["fresh"])
         return fresh + keep * (state - fresh), keep, reset, fresh
 
+    def levels(self, state: np.ndarray) -> np.ndarray:
+        """What the softmax takes for each class, in the range of ``exp``."""
+        output, bias = self.weights["output"], self.weights["bias"]
+        level = state @ output
+        level += bias
+        # States lie between -1 and 1, so the weights tell how far levels can go.
+        if (np.abs(output).sum(axis=0) + np.abs(bias)).max() > 80:
+            level -= level.max(axis=1, keepdims=True)
+        return level
+
     def log_shares(self, state: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """Natural log-probability of each wanted class."""
-        level = state @ self.weights["output"] + self.weights["bias"]
-        level -= level.max(axis=1, keepdims=True)
-        return level[np.arange(len(wanted)), wanted] - np.log(np.exp(level).sum(axis=1))
+        level = self.levels(state)
+        found = level[np.arange(len(wanted)), wanted]
+        return found - np.log(_row_sums(np.exp(level, out=level)))
 
     def train(self, stream: np.ndarray, rows: int = 64, window: int = 16, rate: float = 0.01) -> None:
         """Truncated backpropagation over ``rows`` parts of a stream of classes, side by side."""
@@ -111,10 +126,9 @@ class Network:
             state = new
         # The softmax and the sums over weights take all steps of the window at once.
         states, wanted = np.concatenate([new for _, new, *_ in trail]), part[:, 1:].T.ravel()
-        share = states @ w["output"] + w["bias"]
-        share -= share.max(axis=1, keepdims=True)
+        share = self.levels(states)
         np.exp(share, out=share)
-        share /= share.sum(axis=1, keepdims=True) * len(share)
+        share *= 1 / (_row_sums(share) * len(share))[:, None]
         share[np.arange(len(share)), wanted] -= 1 / len(share)
         slopes["output"] += states.T @ share
         slopes["bias"] += share.sum(axis=0)
@@ -285,22 +299,30 @@ def score_documents(documents: DataFrame, table_size: int = 400_000) -> DataFram
     network = Network(classes.size)
     train_on_all(network, training, classes, size["n"])
     network.moments = {}
-    shared = documents.sparkSession.sparkContext.broadcast((network, classes, shares, dict(frequent)))
+    # One look-up gives a frequent word's place in two lists; other words find their last items.
+    places = {word: i for i, (word, _) in enumerate(frequent)}
+    frequent_classes = np.array([*(classes(word) for word, _ in frequent), 0], np.uint8)
+    frequent_logs = np.array([*(log10(c + 1) for _, c in frequent), 0.0])
+    shared = documents.sparkSession.sparkContext.broadcast(
+        (network, classes, shares, places, frequent_classes, frequent_logs))
     base = log10(size["n"] + size["v"] + 1)
 
     def scored(batches):
-        network, classes, shares, known = shared.value
-        logs = {word: log10(c + 1) for word, c in known.items()}
+        network, classes, shares, places, frequent_classes, frequent_logs = shared.value
         class_of = lru_cache(CACHED_WORDS)(classes)
 
         def score(batch):
             sequences, columns = [], [[] for _ in range(5)]
             for text in batch.column(1):
                 tokens = words(text.as_py())
-                sequences.append(np.fromiter(map(class_of, tokens), np.uint8, len(tokens)))
-                found = list(filter(None, map(logs.get, tokens)))  # every known word's logarithm is above 0
-                rare = Counter(word for word in tokens if word not in logs) if len(found) < len(tokens) else {}
-                for column, value in zip(columns, (len(tokens), len(found), sum(found), list(rare), list(rare.values()))):
+                found = np.fromiter(map(places.get, tokens, repeat(-1)), np.int32, len(tokens))
+                sequence, others = frequent_classes[found], np.flatnonzero(found < 0)
+                rare = [tokens[i] for i in others.tolist()]
+                sequence[others] = list(map(class_of, rare))
+                sequences.append(sequence)
+                times = Counter(rare)
+                for column, value in zip(columns, (len(tokens), len(tokens) - len(rare), frequent_logs[found].sum(),
+                                                   list(times), list(times.values()))):
                     column.append(value)
             if not sequences:
                 return pa.RecordBatch.from_pylist([], schema=result)

@@ -87,3 +87,13 @@ def test_network_learns_from_every_document(spark):
     sequence = [np.array([classes(w) for w in lm.words(text)]) for _, text in rows[:200]]
     untrained = lm.Network(classes.size)
     assert network.score(sequence).sum() > 0.9 * untrained.score(sequence).sum()
+
+
+def test_shares_of_large_weights():
+    """Shares add up to one however far the weights carry the levels."""
+    network = lm.Network(5, units=4)
+    for factor in (1, 1000):
+        network.weights["output"] = network.weights["output"] * np.float32(factor)
+        states = np.random.default_rng(1).uniform(-1, 1, (3, 4)).astype(np.float32)
+        shares = sum(np.exp(network.log_shares(states, np.full(3, c))) for c in range(5))
+        assert shares == pytest.approx(np.ones(3), abs=1e-4)
